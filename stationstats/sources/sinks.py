@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,3 +36,43 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+# ---------------------------------------------------------------- published versions
+#
+# A result that is replaced as a whole (a report, a statistics table) is
+# written as a new numbered version, and only then marked as published.
+# Readers take the highest published version, so they always see one whole
+# result, never a folder that is being overwritten.  Writing the same
+# version again (a replayed micro-batch) replaces it with the same content.
+
+def publish(df: DataFrame, out_dir: str, version: int, fmt: str = "parquet") -> None:
+    """Write ``df`` as version ``version`` of ``out_dir`` and mark it published."""
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "text":
+        writer = writer.option("lineSep", "\n")
+    writer.save(f"{out_dir}/versions/{version}")
+    marker = df.sparkSession.range(1).selectExpr("true AS ok")
+    marker.write.mode("overwrite").parquet(f"{out_dir}/published/version={version}")
+
+
+def latest_published(spark: SparkSession, out_dir: str) -> int | None:
+    try:
+        markers = spark.read.schema("ok boolean, version bigint").parquet(f"{out_dir}/published")
+    except AnalysisException:
+        return None
+    return markers.selectExpr("max(version)").first()[0]
+
+
+def read_published(spark: SparkSession, out_dir: str, fmt: str = "parquet", schema: str | None = None,
+                   version: int | None = None) -> DataFrame:
+    """The latest (or the given) published version of ``out_dir``."""
+    version = latest_published(spark, out_dir) if version is None else version
+    if version is None:
+        raise FileNotFoundError(f"nothing published below {out_dir}")
+    reader = spark.read.format(fmt)
+    if schema:
+        reader = reader.schema(schema)
+    if fmt == "text":
+        reader = reader.option("lineSep", "\n")
+    return reader.load(f"{out_dir}/versions/{version}")
