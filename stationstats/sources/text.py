@@ -88,28 +88,39 @@ def read_landed_files(spark: SparkSession, root: str, manifest: DataFrame,
     return lines.join(manifest.select("file_id", "path"), "path").select("file_id", "line_no", "line")
 
 
-def read_semicolon_csv(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def read_semicolon_csv(spark: SparkSession, paths: str | Sequence[str],
+                       recursive: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read headerless ``station;value`` files through Spark's CSV reader.
 
-    No quoting (``"`` is data), blank lines skipped, and an empty station
-    stays the empty string.  Returns ``(rows, rejected)``: rows
-    (station STRING, value DOUBLE) for lines with exactly two fields whose
-    value is a whole plain number, and the other non-blank lines with a
-    ``reason``.
+    No quoting (``"`` is data), blank lines skipped, a byte-order mark at the
+    start of a file dropped, one trailing carriage return dropped, and an
+    empty station stays the empty string.  Returns ``(rows, rejected)``:
+    rows (station STRING, value DOUBLE) for lines with exactly two fields
+    whose value is a whole plain number, and the other non-blank lines with
+    a ``reason`` (``too_few_fields``, ``too_many_fields`` or ``bad_value``).
     """
     raw = (spark.read
-           .schema("station string, value string, extra string")
-           .option("sep", L.DELIMITER).option("header", "false")
+           .schema("station string, value string, _corrupt_record string")
+           .option("sep", L.DELIMITER).option("header", "false").option("lineSep", "\n")
            .option("quote", "").option("escape", "").option("comment", "")
            .option("nullValue", "\u0000").option("emptyValue", "")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("mode", "PERMISSIVE")
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
+           .option("recursiveFileLookup", str(recursive).lower())
            .csv(_as_list(paths)))
-    station = F.coalesce(F.col("station"), F.lit(""))
-    reason = (F.when(F.col("value").isNull(), F.lit("too_few_fields"))
-              .when(F.col("extra").isNotNull(), F.lit("too_many_fields"))
-              .when(~P.is_strict_number("value"), F.lit("bad_value")))
-    parsed = raw.select(station.alias("station"), "value", reason.alias("reason"))
+    # A line whose field count is not two is flagged in _corrupt_record (an empty
+    # trailing field counts, although the parser returns it as null).  The last
+    # field present carries the carriage return of a Windows line end.
+    wrong_count = F.col("_corrupt_record").isNotNull()
+    station = F.when(F.col("value").isNull(), L.strip_carriage_return("station")).otherwise(F.col("station"))
+    station = F.coalesce(L.strip_byte_order_mark(station, None), F.lit(""))
+    value = L.strip_carriage_return("value")
+    reason = (F.when(wrong_count & F.col("value").isNull(), F.lit("too_few_fields"))
+              .when(wrong_count, F.lit("too_many_fields"))
+              .when(value.isNull() | ~P.is_strict_number(value), F.lit("bad_value")))
+    parsed = raw.select(station.alias("station"), value.alias("value"), reason.alias("reason"))
+    blank = F.col("reason").eqNullSafe("too_few_fields") & (F.col("station") == "")
+    parsed = parsed.where(~blank)
     rows = parsed.where(F.col("reason").isNull()).select("station", F.col("value").cast("double").alias("value"))
     rejected = parsed.where(F.col("reason").isNotNull())
     return rows, rejected
