@@ -51,4 +51,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= wanted:
         return df
-    return df.repartition(wanted, *[F.col(c) for c in df.columns if c in ("file_id", "line_no")] or [F.rand()])
+    # Hash on a column the parse reads anyway, so the scan still prunes the rest;
+    # hashing (unlike round-robin) gives the same rows to the same task on a retry.
+    keys = [c for c in ("line_no", "reading_id") if c in df.columns][:1] or df.columns
+    return df.repartition(wanted, *[F.col(c) for c in keys])
