@@ -30,6 +30,9 @@ from .lines import col
 
 # Leading one-decimal prefix accepted by the default parser.
 TENTHS_PREFIX = r"^([+-]?[0-9]*\.[0-9])"
+# The same prefix found at the start of the second field of a whole line.  At most
+# 17 integer digits, so the value always fits DECIMAL(18,1) and BIGINT tenths.
+TENTHS_IN_LINE = r"^[^;]*;([+-]?[0-9]{0,17}\.[0-9])"
 # A whole plain decimal number, optionally with an exponent (\z: no line terminator allowed).
 STRICT_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 # Longest leading plain number that is not followed by an exponent marker.
@@ -56,6 +59,19 @@ def parse_tenths(value_field: Column | str) -> Column:
     return F.when((tenths > -TENTHS_LIMIT) & (tenths < TENTHS_LIMIT), tenths)
 
 
+def tenths_of_line(line: Column | str) -> Column:
+    """Tenths (BIGINT) of the one-decimal value of a whole ``station;value...`` line, or null.
+
+    Equal to ``parse_tenths`` of the line's cleaned value field: the prefix
+    sits at the start of the second field, where neither a first-line
+    byte-order mark nor a trailing carriage return can reach.  The line is
+    matched by one regular expression, referenced once, so no optimizer
+    rewrite can duplicate the work.
+    """
+    text = F.regexp_extract(col(line), TENTHS_IN_LINE, 1)
+    return F.replace(text, F.lit("."), F.lit("")).try_cast("bigint")
+
+
 def is_strict_number(value_field: Column | str) -> Column:
     return col(value_field).rlike(STRICT_NUMBER)
 

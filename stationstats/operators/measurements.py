@@ -60,12 +60,11 @@ def parse_lines(lines: DataFrame, parser: str = "tenths", line: str = "line",
     """
     if parser not in PARSERS:
         raise ValueError(f"parser must be one of {PARSERS}, not {parser!r}")
+    if parser == "tenths":
+        return _parse_tenths_lines(lines, line, line_no, keep_text)
     df = split_fields(lines, line, line_no)
     v = F.col("value_text")
-    if parser == "tenths":
-        df = df.withColumn("tenths", P.parse_tenths(v))
-        value_col = "tenths"
-    elif parser == "strict":
+    if parser == "strict":
         df = df.withColumn("value", P.parse_strict(v)).withColumn("exact10", P.strict_exact10(v))
         value_col = "value"
     else:
@@ -78,6 +77,32 @@ def parse_lines(lines: DataFrame, parser: str = "tenths", line: str = "line",
     return df
 
 
+def _parse_tenths_lines(lines: DataFrame, line: str, line_no: str | None, keep_text: bool,
+                        with_reason: bool = True) -> DataFrame:
+    """The default parser, reading station and value straight from the raw line.
+
+    The station is the text before the first ``;`` (a first-line byte-order
+    mark removed) and the value one regular expression over the whole line,
+    so a filter on ``reason`` that the optimizer moves next to the scan stays
+    as cheap as the parse itself.  Cleaning the line text is only done when
+    the text is kept.  Everything is one projection.
+    """
+    raw = F.col(line)
+    has_no = line_no is not None and line_no in lines.columns
+    has = L.has_delimiter(raw)
+    station = F.when(has, L.strip_byte_order_mark(F.substring_index(raw, L.DELIMITER, 1),
+                                                   line_no if has_no else None))
+    tenths = F.when(has, P.tenths_of_line(raw))
+    columns = [F.col(c) for c in lines.columns if c != line] + [station.alias("station"), tenths.alias("tenths")]
+    if with_reason:
+        reason = F.when(~has, F.lit(NO_DELIMITER)).when(P.tenths_of_line(raw).isNull(), F.lit(BAD_VALUE))
+        columns.append(reason.alias("reason"))
+    if keep_text:
+        clean = L.clean_line(raw, line_no if has_no else None)
+        columns += [clean.alias(line), L.value_field_of(clean).alias("value_text")]
+    return lines.select(*columns)
+
+
 def measurements(lines: DataFrame, parser: str = "tenths", line_no: str | None = "line_no") -> DataFrame:
     """Every line with its station and value; the value is null when the line is invalid.
 
@@ -86,6 +111,8 @@ def measurements(lines: DataFrame, parser: str = "tenths", line_no: str | None =
     the parse and evaluate it twice) and groups without a valid value are
     dropped after aggregating, where they are few.
     """
+    if parser == "tenths":
+        return _parse_tenths_lines(lines, "line", line_no, keep_text=False, with_reason=False)
     return parse_lines(lines, parser, line_no=line_no).drop("reason")
 
 

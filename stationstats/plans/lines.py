@@ -24,7 +24,6 @@ from ..operators import measurements as M
 from ..operators import ordering as O
 from ..operators import summary as S
 from ..sources import tables as T
-from ..sources.tables import spread
 from . import workspace
 
 STORED = ["station", "min_value", "max_value", "total", "n"]
@@ -35,7 +34,7 @@ STORED = ["station", "min_value", "max_value", "total", "n"]
 def tenths_summary_of(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Tenths summary of the valid lines per ``keys`` (default: station)."""
     keys = keys or ["station"]
-    return S.summarize_tenths(M.measurements(spread(lines)), keys).where(F.col("n") > 0)
+    return S.summarize_tenths(M.measurements(lines), keys).where(F.col("n") > 0)
 
 
 def station_stats_of(lines: DataFrame, zero_seeded: bool = False) -> DataFrame:
@@ -48,7 +47,7 @@ def key_summary_of(lines: DataFrame) -> DataFrame:
 
 def values_stats_of(lines: DataFrame, parser: str) -> DataFrame:
     """Stats under the strict or lenient parser (values kept at full precision)."""
-    return S.stats_from_values(S.summarize_values(M.measurements(spread(lines), parser)))
+    return S.stats_from_values(S.summarize_values(M.measurements(lines, parser)))
 
 
 def binary_key_summary_of(lines: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def binary_key_summary_of(lines: DataFrame) -> DataFrame:
 
 def first_positions_of(lines: DataFrame) -> DataFrame:
     """Per station, the packed (file_id, line_no) of its first valid line."""
-    parsed = M.measurements(spread(lines))
+    parsed = M.measurements(lines)
     first = F.min(F.when(F.col("tenths").isNotNull(), O.line_position())).alias("first_position")
     return parsed.groupBy("station").agg(first).where(F.col("first_position").isNotNull())
 
@@ -110,7 +109,7 @@ def validate_lines_of(lines: DataFrame) -> DataFrame:
 
 def file_audit_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per manifest file: lines, valid lines, lines without ``;`` and lines with a bad value."""
-    parsed = M.parse_lines(spread(lines))
+    parsed = M.parse_lines(lines)
     reason = F.col("reason")
     counts = parsed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"),

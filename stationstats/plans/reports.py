@@ -19,7 +19,6 @@ from ..operators import ordering as O
 from ..operators import summary as S
 from ..sources import sinks
 from ..sources import tables as T
-from ..sources.tables import spread
 from . import lines as PL
 from . import readings as PR
 from . import summaries as PS
@@ -31,13 +30,13 @@ def report_of(lines: DataFrame, with_count: bool = False) -> DataFrame:
 
 
 def values_report_of(lines: DataFrame, parser: str) -> DataFrame:
-    summary = S.summarize_values(M.measurements(spread(lines), parser)).where(F.col("n") > 0)
+    summary = S.summarize_values(M.measurements(lines, parser)).where(F.col("n") > 0)
     return S.report_from_values(summary)
 
 
 def compat_report_of(lines: DataFrame) -> DataFrame:
     """Zero-seeded extremes, stations numbered by first appearance: (position, report)."""
-    parsed = M.measurements(spread(lines))
+    parsed = M.measurements(lines)
     first = F.min(F.when(F.col("tenths").isNotNull(), O.line_position())).alias("first_position")
     summary = S.summarize_tenths(parsed, "station", extra=[first]).where(F.col("n") > 0)
     report = S.report_from_tenths(summary, zero_seeded=True, keep=["first_position"])

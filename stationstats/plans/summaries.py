@@ -17,7 +17,6 @@ from ..functions import numbers as N
 from ..operators import measurements as M
 from ..operators import summary as S
 from ..sources import tables as T
-from ..sources.tables import spread
 from . import readings as PR
 
 STORED = ["batch_id", "station", "min_value", "max_value", "total", "n"]
@@ -53,7 +52,7 @@ def combined_tenths_of(lines: DataFrame, readings: DataFrame, summaries: DataFra
     The three inputs are brought to the summary layout row by row and merged
     by a single aggregation, whose partial step runs before its one shuffle.
     """
-    line_rows = M.measurements(spread(lines)).select(
+    line_rows = M.measurements(lines).select(
         "station", F.col("tenths").alias("min_t"), F.col("tenths").alias("max_t"),
         F.col("tenths").alias("sum_t"), F.when(F.col("tenths").isNotNull(), 1).otherwise(0).cast("bigint").alias("n"))
     reading_rows = PR.with_tenths(PR.distinct_readings(readings)).select(

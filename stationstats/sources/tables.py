@@ -12,7 +12,6 @@ receive pushed-down filters from the plans built on top.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TABLES = ("line_files", "reading_lines", "readings", "batch_summaries")
 
@@ -40,18 +39,3 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
 def batch_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "batch_summaries")
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Hash-repartition a scan that has fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is read by one task; spreading it
-    lets the per-row parsing use every core.  On large inputs the scan
-    already has far more splits than cores and nothing is added to the plan.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    # Hash on a column the parse reads anyway, so the scan still prunes the rest;
-    # hashing (unlike round-robin) gives the same rows to the same task on a retry.
-    keys = [c for c in ("line_no", "reading_id") if c in df.columns][:1] or df.columns
-    return df.repartition(wanted, *[F.col(c) for c in keys])
