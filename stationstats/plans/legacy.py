@@ -1,0 +1,138 @@
+"""The report exactly as the original command-line tool writes it, defects included.
+
+The tool reads one file in buffers of ``CHUNK_BYTES`` bytes and parses each
+buffer on its own.  Its report differs from the correct one (``reports``) in
+ways a comparison has to reproduce:
+
+* **Lost lines.**  A line that contains a buffer boundary (the byte at
+  offset k * CHUNK_BYTES, k >= 1, lies between the line's first byte and its
+  newline, both included) is never counted.
+* **Extremes start at 0.**  min is min(0, values) and max is max(0, values);
+  when a value is -0 (text ``-0.0``) and nothing is below it, min is -0.
+* **Double sums.**  Values are doubles (integer digits plus the tenth digit
+  times 0.1, then the sign), summed in line order within a buffer, and the
+  buffer sums are added in buffer order.  The mean is total / count scaled by
+  10, rounded half to even and scaled back.
+* **Raw keys.**  The station is the exact bytes before the first ``;``; a
+  byte-order mark on line 1 and a carriage return are not removed (the
+  carriage return ends up after the value, where it is ignored).
+* **Order and text.**  Stations come in order of their first counted line.
+  Numbers use the shortest text that reads back to the same double, with no
+  ``.0``; ``-0`` stays ``-0``; magnitudes from 1e15 and below 1e-4 use an
+  exponent such as ``1E+15`` or ``1E-05``.
+
+Each landed file is one run of the tool, written as its lines, each followed
+by a newline.  Lines the tool misreads are left out: it then reads past the
+end of the line into later ones, and the result depends on those bytes or
+the run fails.  These are lines without ``;`` or without ``.`` and a digit
+right after the optional ``-`` and the integer digits.  A file whose size is
+an exact multiple of CHUNK_BYTES makes the tool fail and has no report.
+
+Offsets are running sums of line widths, computed in two levels (per block
+of ``BLOCK_LINES`` lines, then inside a block), so no window ever holds more
+than one block.  The ordered double sums collect the values of one station
+in one buffer (at most CHUNK_BYTES of text), then the buffer sums of one
+station in one file (one number per 10 MB of the file).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ..sources import tables as T
+
+# Size of the buffers the tool reads a file in, and thus of its parsing chunks.
+CHUNK_BYTES = 10_000_000
+BLOCK_LINES = 1 << 16
+
+# A line the tool reads as intended: station, ';', optional '-', up to 15 integer
+# digits (summed exactly as a double), '.', one digit.
+READABLE_LINE = r"^([^;]*);(-?)([0-9]{0,15})\.([0-9])"
+
+
+def line_offsets(lines: DataFrame) -> DataFrame:
+    """Add ``start`` (byte offset of the line in its file), ``width`` (bytes with newline) and ``file_bytes``."""
+    width = (F.octet_length("line") + 1).cast("bigint")
+    rows = lines.select("file_id", "line_no", "line", width.alias("width"),
+                        F.floor((F.col("line_no") - 1) / BLOCK_LINES).cast("bigint").alias("block"))
+    blocks = rows.groupBy("file_id", "block").agg(F.sum("width").alias("block_bytes"))
+    by_file = Window.partitionBy("file_id").orderBy("block")
+    blocks = blocks.select(
+        "file_id", "block",
+        (F.sum("block_bytes").over(by_file) - F.col("block_bytes")).alias("block_start"),
+        F.sum("block_bytes").over(Window.partitionBy("file_id")).alias("file_bytes"))
+    in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
+    rows = rows.withColumn("start_in_block", F.sum("width").over(in_block) - F.col("width"))
+    joined = rows.join(blocks, ["file_id", "block"])
+    return joined.select("file_id", "line_no", "line", "width", "file_bytes",
+                         (F.col("block_start") + F.col("start_in_block")).alias("start"))
+
+
+def _is_negative_zero(x: Column) -> Column:
+    return (x == 0) & (x.cast("string") == "-0.0")
+
+
+def dotnet_number_text(x: Column) -> Column:
+    """Shortest round-trip text of a double in the tool's layout (see module notes)."""
+    magnitude = F.abs(x)
+    java = x.cast("string")
+    plain = F.regexp_replace(F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"),
+                                              r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
+    mantissa = F.regexp_replace(F.regexp_extract(java, r"^(-?[0-9.]+)E", 1), r"\.0\z", "")
+    exponent = F.regexp_extract(java, r"E(-?[0-9]+)\z", 1).cast("int")
+    scientific = F.concat(mantissa, F.lit("E"), F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
+                          F.lpad(F.abs(exponent).cast("string"), 2, "0"))
+    return (F.when(_is_negative_zero(x), F.lit("-0"))
+            .when(x == 0, F.lit("0"))
+            .when((magnitude >= 1e-4) & (magnitude < 1e15), plain)
+            .otherwise(scientific))
+
+
+def legacy_report_of(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """(file_id, position, report) as the tool reports each landed file."""
+    placed = line_offsets(lines)
+    end = F.col("start") + F.col("width") - 1
+    boundary = F.floor(end / chunk_bytes) * chunk_bytes
+    lost = (boundary >= chunk_bytes) & (boundary >= F.col("start"))
+    failing = (F.col("file_bytes") % chunk_bytes) == 0
+    parts = [F.regexp_extract("line", READABLE_LINE, i) for i in range(1, 5)]
+    readable = F.col("line").rlike(READABLE_LINE)
+    # A leading "0" keeps the casts valid for an empty integer part and for unreadable lines.
+    whole, tenth = F.concat(F.lit("0"), parts[2]).cast("double"), F.concat(F.lit("0"), parts[3]).cast("double")
+    value = ((whole + tenth * 0.1)
+             * F.when(parts[1] == "-", F.lit(-1.0)).otherwise(F.lit(1.0)))
+    counted = placed.where(readable & ~lost & ~failing).select(
+        "file_id", "line_no", "start", parts[0].alias("station"), value.alias("value"),
+        F.floor(F.col("start") / chunk_bytes).cast("bigint").alias("chunk"))
+
+    # Sum of one station in one buffer, in line order.
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "value")))
+    per_chunk = counted.groupBy("file_id", "chunk", "station").agg(
+        F.aggregate(in_order, F.lit(0.0), lambda acc, x: acc + x["value"]).alias("chunk_total"),
+        F.min("value").alias("low"), F.max("value").alias("high"),
+        F.max(_is_negative_zero(F.col("value")).cast("int")).alias("has_negative_zero"),
+        F.count(F.lit(1)).alias("n"), F.min("start").alias("first_start"))
+
+    # Buffer sums added in buffer order; extremes seeded with 0.
+    chunks_in_order = F.array_sort(F.collect_list(F.struct("chunk", "chunk_total")))
+    per_station = per_chunk.groupBy("file_id", "station").agg(
+        F.aggregate(chunks_in_order, F.lit(0.0), lambda acc, x: acc + x["chunk_total"]).alias("total"),
+        F.min("low").alias("low"), F.max("high").alias("high"),
+        F.max("has_negative_zero").alias("has_negative_zero"),
+        F.sum("n").alias("n"), F.min("first_start").alias("first_start"))
+    low = (F.when(F.col("low") < 0, F.col("low"))
+           .when(F.col("has_negative_zero") == 1, F.lit(-0.0))
+           .otherwise(F.lit(0.0)))
+    high = F.when(F.col("high") > 0, F.col("high")).otherwise(F.lit(0.0))
+    mean = F.rint(F.col("total") / F.col("n") * 10) / 10
+    report = F.concat_ws(";", F.col("station"), dotnet_number_text(low), dotnet_number_text(mean),
+                         dotnet_number_text(high))
+    order = Window.partitionBy("file_id").orderBy("first_start")
+    return per_station.select("file_id", F.row_number().over(order).cast("bigint").alias("position"),
+                              report.alias("report"))
+
+
+def legacy_report_parity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tool's own report for every landed file, lost lines and all."""
+    return legacy_report_of(T.reading_lines(spark, base_dir))

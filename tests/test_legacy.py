@@ -1,0 +1,87 @@
+"""The tool-compatible report against a plain Python model of the same rules, with tiny buffers."""
+
+from __future__ import annotations
+
+import math
+
+import pytest
+
+from stationstats.plans import legacy as G
+
+# Made-up landed lines: a byte-order mark on line 1, a Windows line end, values that show
+# double rounding (0.3, 1.7), a -0.0, a station that is only positive, lines the tool
+# misreads (no ';', no '.'), and lines long enough to straddle small buffers.
+FILES = {
+    1: ["﻿A;0.3", "B;-0.0", "C;1.7\r", "A;12.39", "junk", "B;5", "C;-2.5", "A;0.3", "D;10.0",
+        "B;0.1", "C;1.7", "A;-0.7", "Long name station;33.3", "D;1.5", "A;0.6"],
+    2: ["X;1.2", "Y;-3.4", "X;5.6", "Y;7.8;extra", "X;.5", "Y;-.5"],
+}
+
+
+def net_text(x: float) -> str:
+    if x == 0:
+        return "-0" if math.copysign(1.0, x) < 0 else "0"
+    text = repr(x)
+    return text[:-2] if text.endswith(".0") else text
+
+
+def model(files: dict, chunk: int) -> list:
+    out = []
+    for file_id, lines in files.items():
+        offset, counted = 0, []
+        for line in lines:
+            width = len(line.encode("utf-8")) + 1
+            start, end = offset, offset + width - 1
+            offset += width
+            k = end // chunk
+            if k >= 1 and k * chunk >= start:
+                continue
+            station, _, rest = line.partition(";")
+            if not _ or "." not in rest:
+                continue
+            sign = -1.0 if rest.startswith("-") else 1.0
+            digits, _, frac = rest.lstrip("-").partition(".")
+            if not digits.isdigit() and digits != "" or not frac[:1].isdigit():
+                continue
+            value = (float(int(digits or "0")) + int(frac[0]) * 0.1) * sign
+            counted.append((start // chunk, station, value))
+        if offset % chunk == 0:
+            continue
+        stations = {}
+        for part, station, value in counted:
+            s = stations.setdefault(station, {"chunks": {}, "lo": 0.0, "hi": 0.0, "n": 0})
+            s["chunks"][part] = s["chunks"].get(part, 0.0) + value
+            s["lo"] = value if value < s["lo"] or (value == 0 and math.copysign(1, value) < 0) else s["lo"]
+            s["hi"] = max(s["hi"], value)
+            s["n"] += 1
+        for position, (station, s) in enumerate(stations.items(), start=1):
+            total = 0.0
+            for part in sorted(s["chunks"]):
+                total += s["chunks"][part]
+            mean = round(total / s["n"] * 10) / 10
+            out.append((file_id, position, ";".join([station, net_text(s["lo"]), net_text(mean), net_text(s["hi"])])))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("chunk", [16, 23, 40, 10_000_000])
+def test_matches_model(spark, chunk):
+    rows = [(f, i + 1, line) for f, lines in FILES.items() for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_id long, line_no long, line string")
+    got = sorted(tuple(r) for r in G.legacy_report_of(df, chunk).collect())
+    assert got == model(FILES, chunk)
+
+
+def test_chunk_boundaries_lose_lines(spark):
+    rows = [(1, i + 1, "S;1.0") for i in range(10)]   # 6 bytes per line
+    df = spark.createDataFrame(rows, "file_id long, line_no long, line string")
+    # Boundaries at 16, 32 and 48 fall inside lines 3, 6 and 9: seven lines counted.
+    got = G.legacy_report_of(df, 16).collect()
+    assert [r.report for r in got] == ["S;0;1;1"]
+
+
+@pytest.mark.parametrize("value,text", [(25.0, "25"), (-0.0, "-0"), (0.1 + 0.2, "0.30000000000000004"),
+                                        (1e15, "1E+15"), (1.5e20, "1.5E+20"), (1e-5, "1E-05"), (0.0001, "0.0001"),
+                                        (123456789012345.0, "123456789012345"), (-7.5, "-7.5")])
+def test_number_text(spark, value, text):
+    df = spark.createDataFrame([(value,)], "x double")
+    assert df.select(G.dotnet_number_text(df.x)).first()[0] == text
