@@ -28,9 +28,10 @@ the run fails.  These are lines without ``;`` or without ``.`` and a digit
 right after the optional ``-`` and the integer digits.  A file whose size is
 an exact multiple of CHUNK_BYTES makes the tool fail and has no report.
 
-Offsets are running sums of line widths, computed in two levels (per block
-of ``BLOCK_LINES`` lines, then inside a block), so no window ever holds more
-than one block.  The ordered double sums collect the values of one station
+Offsets are running sums of line widths, computed in three levels (lines in
+a block of ``BLOCK_LINES`` lines, blocks in a group of ``BLOCK_LINES``
+blocks, groups in a file), so no window ever holds more than
+``BLOCK_LINES`` rows.  The ordered double sums collect the values of one station
 in one buffer (at most CHUNK_BYTES of text), then the buffer sums of one
 station in one file (one number per 10 MB of the file).
 """
@@ -44,24 +45,39 @@ from ..sources import tables as T
 
 # Size of the buffers the tool reads a file in, and thus of its parsing chunks.
 CHUNK_BYTES = 10_000_000
-BLOCK_LINES = 1 << 16
+BLOCK_BITS = 16
+BLOCK_LINES = 1 << BLOCK_BITS
 
 # A line the tool reads as intended: station, ';', optional '-', up to 15 integer
 # digits (summed exactly as a double), '.', one digit.
 READABLE_LINE = r"^([^;]*);(-?)([0-9]{0,15})\.([0-9])"
 
 
-def line_offsets(lines: DataFrame) -> DataFrame:
-    """Add ``start`` (byte offset of the line in its file), ``width`` (bytes with newline) and ``file_bytes``."""
+def line_offsets(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Add ``start`` (byte offset of the line in its file), ``width`` (bytes with newline) and ``file_bytes``.
+
+    A line's offset is the sum of the widths of the lines before it.  It is
+    built in three levels: lines within a block of BLOCK_LINES lines, blocks
+    within a group of BLOCK_LINES blocks, and groups within the file.  Each
+    running sum is a window over at most BLOCK_LINES rows, so a file of any
+    size is spread over many tasks.  ``block_bits`` sets the block size
+    (2**block_bits lines).
+    """
     width = (F.octet_length("line") + 1).cast("bigint")
-    rows = lines.select("file_id", "line_no", "line", width.alias("width"),
-                        F.floor((F.col("line_no") - 1) / BLOCK_LINES).cast("bigint").alias("block"))
-    blocks = rows.groupBy("file_id", "block").agg(F.sum("width").alias("block_bytes"))
-    by_file = Window.partitionBy("file_id").orderBy("block")
-    blocks = blocks.select(
-        "file_id", "block",
-        (F.sum("block_bytes").over(by_file) - F.col("block_bytes")).alias("block_start"),
-        F.sum("block_bytes").over(Window.partitionBy("file_id")).alias("file_bytes"))
+    block = F.shiftright(F.col("line_no") - 1, block_bits)
+    rows = lines.select("file_id", "line_no", "line", width.alias("width"), block.alias("block"))
+    blocks = rows.groupBy("file_id", "block").agg(F.sum("width").alias("block_bytes")) \
+        .withColumn("group", F.shiftright("block", block_bits))
+    groups = blocks.groupBy("file_id", "group").agg(F.sum("block_bytes").alias("group_bytes"))
+    by_file = Window.partitionBy("file_id")
+    groups = groups.select(
+        "file_id", "group",
+        (F.sum("group_bytes").over(by_file.orderBy("group")) - F.col("group_bytes")).alias("group_start"),
+        F.sum("group_bytes").over(by_file).alias("file_bytes"))
+    in_group = Window.partitionBy("file_id", "group").orderBy("block")
+    blocks = blocks.withColumn("start_in_group", F.sum("block_bytes").over(in_group) - F.col("block_bytes"))
+    blocks = blocks.join(groups, ["file_id", "group"]).select(
+        "file_id", "block", "file_bytes", (F.col("group_start") + F.col("start_in_group")).alias("block_start"))
     in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
     rows = rows.withColumn("start_in_block", F.sum("width").over(in_block) - F.col("width"))
     joined = rows.join(blocks, ["file_id", "block"])
@@ -89,9 +105,9 @@ def dotnet_number_text(x: Column) -> Column:
             .otherwise(scientific))
 
 
-def legacy_report_of(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def legacy_report_of(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES, block_bits: int = BLOCK_BITS) -> DataFrame:
     """(file_id, position, report) as the tool reports each landed file."""
-    placed = line_offsets(lines)
+    placed = line_offsets(lines, block_bits)
     end = F.col("start") + F.col("width") - 1
     boundary = F.floor(end / chunk_bytes) * chunk_bytes
     lost = (boundary >= chunk_bytes) & (boundary >= F.col("start"))

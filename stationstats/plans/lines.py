@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..operators import measurements as M
 from ..operators import ordering as O
 from ..operators import summary as S
+from ..sources import sinks
 from ..sources import tables as T
 from . import workspace
 
@@ -165,7 +166,7 @@ def per_file_summary(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """
     out_dir = out_dir or workspace.job_dir(spark, "per_file_summary")
     summary = per_file_summary_of(T.reading_lines(spark, base_dir))
-    summary.write.mode("overwrite").partitionBy("file_id").parquet(out_dir)
+    sinks.write_table(summary, out_dir, partition_by=["file_id"])
     stored = spark.read.schema("station string, min_value decimal(18,1), max_value decimal(18,1), "
                                "total decimal(28,1), n bigint, file_id bigint").parquet(out_dir)
     return stored.select("file_id", *STORED)

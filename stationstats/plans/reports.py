@@ -103,7 +103,7 @@ def per_file_report(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out_dir = out_dir or workspace.job_dir(spark, "per_file_report")
     reports = per_file_report_of(T.reading_lines(spark, base_dir))
     named = reports.join(T.line_files(spark, base_dir).select("file_id", "path"), "file_id")
-    named.select("path", "report").write.mode("overwrite").partitionBy("path").text(f"{out_dir}/reports")
+    sinks.write_text_by(named, f"{out_dir}/reports", "path")
     files = T.line_files(spark, base_dir).select("file_id", "path")
     written = spark.read.text(f"{out_dir}/reports").withColumnRenamed("value", "report")
     return written.join(files, "path").select("file_id", "report")

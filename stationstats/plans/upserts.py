@@ -28,6 +28,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources import sinks
 from ..sources import tables as T
 from ..sources import versioned as V
 from . import ingest as PI
@@ -82,7 +83,7 @@ def apply_batch_summaries(spark: SparkSession, summaries: DataFrame, root: str,
     if not batch_ids:
         return current if current is not None else upsert(None, distinct.limit(0))
     staged_path = f"{root}/staged/{uuid.uuid4().hex[:12]}"
-    pending.write.mode("overwrite").partitionBy("batch_id").parquet(staged_path)
+    sinks.write_table(pending, staged_path, partition_by=["batch_id"])
     staged = spark.read.parquet(staged_path)
     version = V.latest_version(spark, root)
     version = -1 if version is None else version

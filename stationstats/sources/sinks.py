@@ -31,13 +31,31 @@ def read_text_report(spark: SparkSession, path: str, column: str = "report") ->
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet at ``path``."""
+    """Write ``df`` as Parquet at ``path``, in folders per value of ``partition_by`` when given.
+
+    Rows are first hash-partitioned on the folder columns, so each folder is
+    written by one task: a writer task opens one file per folder value it
+    holds, and rows arriving straight from an aggregation keyed on other
+    columns would otherwise leave (tasks x folders) small files.  Use it for
+    folder values whose rows are few (a summary per file or per batch).
+    """
+    if partition_by:
+        df = df.repartition(*partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def write_text_by(df: DataFrame, path: str, by: str, column: str = "report") -> None:
+    """Write ``column`` as text lines into one folder per value of ``by`` (``by=<value>/``).
+
+    As in ``write_table``, each folder is written by one task.
+    """
+    out = df.select(by, column).repartition(by)
+    out.write.mode("overwrite").option("lineSep", "\n").partitionBy(by).text(path)
+
+
 # ---------------------------------------------------------------- published versions
 #
 # A result that is replaced as a whole (a report, a statistics table) is

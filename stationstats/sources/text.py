@@ -16,8 +16,11 @@ Line numbers are computed without sending a file's lines to one task:
 3. each line's number is the lines before its split plus its place in it.
 
 The split table has one row per split (input bytes divided by the split
-size).  It is broadcast when it is below ``broadcast_rows``; beyond that it
-is joined by shuffle, which stays correct.
+size, so about 8,000 rows per TB at 128 MB splits) of a path and three
+numbers, roughly 150 bytes.  It is counted first and broadcast only below
+``broadcast_rows`` (100,000 rows, about 15 MB); beyond that it is joined by
+shuffle on (file, split), whose groups are one split each, so the join stays
+balanced however large one file is.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 from ..functions import lines as L
 from ..functions import parsers as P
 
-SPLIT_BROADCAST_ROWS = 2_000_000
+SPLIT_BROADCAST_ROWS = 100_000
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:

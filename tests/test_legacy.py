@@ -64,13 +64,30 @@ def model(files: dict, chunk: int) -> list:
 
 
 @pytest.mark.parametrize("chunk", [16, 23, 40, 10_000_000])
-def test_matches_model(spark, chunk):
+@pytest.mark.parametrize("block_bits", [1, G.BLOCK_BITS])
+def test_matches_model(spark, chunk, block_bits):
     rows = [(f, i + 1, line) for f, lines in FILES.items() for i, line in enumerate(lines)]
     df = spark.createDataFrame(rows, "file_id long, line_no long, line string")
-    got = sorted(tuple(r) for r in G.legacy_report_of(df, chunk).collect())
+    got = sorted(tuple(r) for r in G.legacy_report_of(df, chunk, block_bits).collect())
     assert got == model(FILES, chunk)
 
 
+@pytest.mark.parametrize("block_bits", [0, 1, 2, 3, G.BLOCK_BITS])
+def test_line_offsets_equal_running_sums(spark, block_bits):
+    # Made-up files: a long one (several groups at small block sizes), a one-line one and
+    # lines of many widths, with multi-byte characters and an empty line.
+    files = {7: [("é" * (i % 5)) + "x" * (i % 11) for i in range(70)], 8: ["only"], 9: ["", "a;1.0", "日本;2.0"]}
+    rows = [(f, i + 1, line) for f, lines in files.items() for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_id long, line_no long, line string")
+    expected = []
+    for f, lines in files.items():
+        widths = [len(line.encode("utf-8")) + 1 for line in lines]
+        for i, w in enumerate(widths):
+            expected.append((f, i + 1, w, sum(widths), sum(widths[:i])))
+    got = G.line_offsets(df, block_bits).select("file_id", "line_no", "width", "file_bytes", "start").collect()
+    assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
 def test_chunk_boundaries_lose_lines(spark):
     rows = [(1, i + 1, "S;1.0") for i in range(10)]   # 6 bytes per line
     df = spark.createDataFrame(rows, "file_id long, line_no long, line string")
