@@ -8,13 +8,20 @@ appears once at any ``spark.sql.files.maxPartitionBytes``.
 
 Line numbers are computed without sending a file's lines to one task:
 
-1. each row gets ``monotonically_increasing_id()``; inside one Spark
-   partition the rows of one split are contiguous and in file order;
-2. a small aggregation gives, per split (file, byte offset), its first row
-   id and its row count, and a window over the splits of each file gives
-   the number of lines in earlier splits;
+1. the files are scanned once, and each line is written with its split
+   (file, byte offset of the split) and ``monotonically_increasing_id()``
+   as a Parquet table below ``stage_dir``; inside one Spark partition the
+   rows of one split are contiguous and in file order;
+2. a small aggregation over that table gives, per split, its first row id
+   and its row count, and a window over the splits of each file gives the
+   number of lines in earlier splits;
 3. each line's number is the lines before its split plus its place in it.
 
+Both steps read the written table, not the files, so they agree on the
+splits and ids even when executors come and go between them (Spark's split
+size can depend on the number of cores), and a lost task only rewrites its
+own part of the table.
+
 The split table has one row per split (input bytes divided by the split
 size, so about 8,000 rows per TB at 128 MB splits) of a path and three
 numbers, roughly 150 bytes.  It is counted first and broadcast only below
@@ -33,6 +40,7 @@ from pyspark.sql import functions as F
 
 from ..functions import lines as L
 from ..functions import parsers as P
+from ..plans import workspace
 
 SPLIT_BROADCAST_ROWS = 100_000
 
@@ -41,18 +49,23 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def read_text_lines(spark: SparkSession, paths: str | Sequence[str],
-                    broadcast_rows: int = SPLIT_BROADCAST_ROWS, recursive: bool = False) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str], broadcast_rows: int = SPLIT_BROADCAST_ROWS,
+                    recursive: bool = False, stage_dir: str | None = None) -> DataFrame:
     """One row per line: ``file_path`` (as Spark reports it), 1-based ``line_no``, ``line``.
 
-    ``recursive`` reads every file below the given folders.
+    ``recursive`` reads every file below the given folders.  ``stage_dir``
+    receives the scanned lines (default: a fresh folder below the session's
+    checkpoint folder, which on a cluster is shared storage).
     """
+    stage_dir = stage_dir or workspace.job_dir(spark, "text_lines")
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(recursive).lower())
-    raw = (reader.text(_as_list(paths))
-           .select(F.col("_metadata.file_path").alias("file_path"),
-                   F.col("_metadata.file_block_start").alias("block_start"),
-                   F.monotonically_increasing_id().alias("_row_id"),
-                   L.strip_carriage_return("value").alias("line")))
+    scanned = (reader.text(_as_list(paths))
+               .select(F.col("_metadata.file_path").alias("file_path"),
+                       F.col("_metadata.file_block_start").alias("block_start"),
+                       F.monotonically_increasing_id().alias("_row_id"),
+                       L.strip_carriage_return("value").alias("line")))
+    scanned.write.mode("overwrite").parquet(stage_dir)
+    raw = spark.read.parquet(stage_dir)
     splits = raw.groupBy("file_path", "block_start").agg(
         F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_rows"))
     per_file = Window.partitionBy("file_path").orderBy("block_start")
@@ -77,7 +90,7 @@ def root_prefix(root: str) -> str:
 
 
 def read_landed_files(spark: SparkSession, root: str, manifest: DataFrame,
-                      broadcast_rows: int = SPLIT_BROADCAST_ROWS) -> DataFrame:
+                      broadcast_rows: int = SPLIT_BROADCAST_ROWS, stage_dir: str | None = None) -> DataFrame:
     """Lines of landed files under ``root`` as (file_id, line_no, line).
 
     ``manifest`` needs ``file_id`` and ``path`` (relative to ``root``); files
@@ -86,7 +99,7 @@ def read_landed_files(spark: SparkSession, root: str, manifest: DataFrame,
     threshold and shuffles otherwise.
     """
     prefix = root_prefix(root)
-    lines = read_text_lines(spark, root, broadcast_rows, recursive=True)
+    lines = read_text_lines(spark, root, broadcast_rows, recursive=True, stage_dir=stage_dir)
     lines = lines.withColumn("path", F.substring("file_path", len(prefix) + 1, 1 << 30))
     return lines.join(manifest.select("file_id", "path"), "path").select("file_id", "line_no", "line")
 

@@ -56,6 +56,22 @@ def test_every_line_once_with_its_number(spark, landed_root, split_bytes):
     assert sorted(tuple(r) for r in got) == want
 
 
+def test_numbers_hold_when_split_size_changes_before_the_action(spark, landed_root, scratch):
+    # Splits of a rescan would differ from those of the first scan; the lines are scanned once.
+    manifest = spark.createDataFrame([(i, p) for i, p in enumerate(FILES)], "file_id long, path string")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        numbered = X.read_landed_files(spark, landed_root, manifest, stage_dir=os.path.join(scratch, "stage"))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        got = numbered.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    ids = {p: i for i, p in enumerate(FILES)}
+    assert sorted(tuple(r) for r in got) == sorted((ids[p], n, line) for p, n, line in expected_lines())
+
+
 def test_semicolon_csv_rows_and_rejections(spark, landed_root):
     rows, rejected = X.read_semicolon_csv(spark, landed_root, recursive=True)
     got = sorted(tuple(r) for r in rows.collect())
