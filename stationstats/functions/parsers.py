@@ -101,13 +101,23 @@ def lenient_text(value_field: Column | str) -> Column:
     return F.regexp_extract(col(value_field), LENIENT_PREFIX, 1)
 
 
+def lenient_value_of(text: Column | str) -> Column:
+    """Nearest double of a leading number found by ``lenient_text``; 0.0 when it is ''."""
+    return F.coalesce(F.nullif(col(text), F.lit("")).try_cast("double"), F.lit(0.0))
+
+
+def lenient_exact10_of(text: Column | str) -> Column:
+    """Ten times the exact decimal of a leading number found by ``lenient_text`` (0 when '')."""
+    text = col(text)
+    exact = F.when(text == "", F.lit(0).cast(EXACT_DECIMAL)).otherwise(text.try_cast(EXACT_DECIMAL))
+    return times_ten(exact)
+
+
 def parse_lenient(value_field: Column | str) -> Column:
     """Nearest double of the leading number; 0.0 when there is none."""
-    return F.coalesce(F.nullif(lenient_text(value_field), F.lit("")).try_cast("double"), F.lit(0.0))
+    return lenient_value_of(lenient_text(value_field))
 
 
 def lenient_exact10(value_field: Column | str) -> Column:
     """Ten times the exact decimal of the lenient value (0 when it reads none)."""
-    text = lenient_text(value_field)
-    exact = F.when(text == "", F.lit(0).cast(EXACT_DECIMAL)).otherwise(text.try_cast(EXACT_DECIMAL))
-    return times_ten(exact)
+    return lenient_exact10_of(lenient_text(value_field))

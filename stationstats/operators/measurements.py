@@ -64,14 +64,20 @@ def parse_lines(lines: DataFrame, parser: str = "tenths", line: str = "line",
         return _parse_tenths_lines(lines, line, line_no, keep_text)
     df = split_fields(lines, line, line_no)
     v = F.col("value_text")
+    # The regular expression is evaluated once, in its own projection: both value
+    # columns use its result inside conditional branches, where Spark would not
+    # share it, and Spark keeps a projection whose costly result is used twice.
     if parser == "strict":
-        df = df.withColumn("value", P.parse_strict(v)).withColumn("exact10", P.strict_exact10(v))
-        value_col = "value"
+        df = df.withColumn("_ok", P.is_strict_number(v))
+        ok = F.col("_ok")
+        df = df.withColumn("value", F.when(ok, v.try_cast("double")))
+        df = df.withColumn("exact10", F.when(ok, P.times_ten(v.try_cast(P.EXACT_DECIMAL))))
     else:
-        df = df.withColumn("value", F.when(v.isNotNull(), P.parse_lenient(v)))
-        df = df.withColumn("exact10", F.when(v.isNotNull(), P.lenient_exact10(v)))
-        value_col = "value"
-    df = df.withColumn("reason", _reason(value_col))
+        df = df.withColumn("_lead", P.lenient_text(v))
+        lead = F.col("_lead")
+        df = df.withColumn("value", F.when(v.isNotNull(), P.lenient_value_of(lead)))
+        df = df.withColumn("exact10", F.when(v.isNotNull(), P.lenient_exact10_of(lead)))
+    df = df.withColumn("reason", _reason("value")).drop("_ok", "_lead")
     if not keep_text:
         df = df.drop("value_text", line)
     return df
