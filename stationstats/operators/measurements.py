@@ -98,10 +98,17 @@ def _parse_tenths_lines(lines: DataFrame, line: str, line_no: str | None, keep_t
     has = L.has_delimiter(raw)
     station = F.when(has, L.strip_byte_order_mark(F.substring_index(raw, L.DELIMITER, 1),
                                                    line_no if has_no else None))
-    tenths = F.when(has, P.tenths_of_line(raw))
-    columns = [F.col(c) for c in lines.columns if c != line] + [station.alias("station"), tenths.alias("tenths")]
     if with_reason:
-        reason = F.when(~has, F.lit(NO_DELIMITER)).when(P.tenths_of_line(raw).isNull(), F.lit(BAD_VALUE))
+        # The value and the reason both need the parse: it gets its own projection
+        # (null already for a line without ';'), so it runs once per line.
+        lines = lines.withColumn("_tenths", P.tenths_of_line(raw))
+        tenths = F.col("_tenths")
+    else:
+        tenths = F.when(has, P.tenths_of_line(raw))
+    columns = [F.col(c) for c in lines.columns if c not in (line, "_tenths")]
+    columns += [station.alias("station"), tenths.alias("tenths")]
+    if with_reason:
+        reason = F.when(~has, F.lit(NO_DELIMITER)).when(tenths.isNull(), F.lit(BAD_VALUE))
         columns.append(reason.alias("reason"))
     if keep_text:
         clean = L.clean_line(raw, line_no if has_no else None)
