@@ -13,6 +13,11 @@ The jobs leave physical choices to Spark; these settings size them.
   partitions.
 * Broadcasts stay at Spark's size threshold; jobs that broadcast a table
   of their own (the split table of the text reader) count its rows first.
+* Streaming jobs that drop redelivered rows keep one state entry per
+  distinct id, which outgrows executor memory on a large feed; the RocksDB
+  state store keeps that state on local disk, backed up with each
+  checkpoint.  It must be chosen before a query first starts: a checkpoint
+  keeps the store it was started with.
 """
 
 from __future__ import annotations
@@ -36,6 +41,22 @@ def recommended_settings(shuffled_bytes: int, cores: int) -> dict[str, str]:
     }
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def streaming_settings(shuffle_partitions: int) -> dict[str, str]:
+    """Settings for the streaming jobs: disk-backed state and a fixed number of state partitions.
+
+    The number of shuffle partitions of a stateful query is fixed by its
+    first run (state is partitioned by it), so it is chosen up front from
+    the expected state size rather than left to adaptive execution.
+    """
+    return {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+    }
+
+
 def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
     """Set ``settings`` on the running session (they apply to jobs planned afterwards)."""
     for key, value in settings.items():
