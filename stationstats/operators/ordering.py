@@ -42,6 +42,8 @@ def number_in_order(df: DataFrame, order_col: str, out: str = "position") -> Dat
     with_id = with_id.withColumn("_part", F.shiftright("_row_id", _ROW_BITS))
     with_id = with_id.withColumn("_index", F.col("_row_id") - F.shiftleft("_part", _ROW_BITS))
     # One row per partition: its row count and the number of rows in earlier partitions.
+    # The sort's partitions number at most spark.sql.shuffle.partitions, so this table,
+    # broadcast below, is bounded by the partition count and not by the data.
     counts = with_id.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_offset"))
