@@ -23,9 +23,10 @@ size can depend on the number of cores), and a lost task only rewrites its
 own part of the table.
 
 The split table has one row per split (input bytes divided by the split
-size, so about 8,000 rows per TB at 128 MB splits) of a path and three
-numbers, roughly 150 bytes.  It is counted first and broadcast only below
-``broadcast_rows`` (100,000 rows, about 15 MB); beyond that it is joined by
+size: about 4,000 rows per TB at 256 MB splits), each a path and three
+numbers.  Its size is measured (path bytes plus 24 per row) and it is
+broadcast only up to ``broadcast_bytes`` (64 MB, so about 400,000 splits or
+100 TB of text with paths of 130 bytes); beyond that it is joined by
 shuffle on (file, split), whose groups are one split each, so the join stays
 balanced however large one file is.
 """
@@ -42,14 +43,16 @@ from ..functions import lines as L
 from ..functions import parsers as P
 from ..plans import workspace
 
-SPLIT_BROADCAST_ROWS = 100_000
+SPLIT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Bytes of a split-table row besides its path: block start, first row id, lines before.
+SPLIT_ROW_BYTES = 24
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def read_text_lines(spark: SparkSession, paths: str | Sequence[str], broadcast_rows: int = SPLIT_BROADCAST_ROWS,
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str], broadcast_bytes: int = SPLIT_BROADCAST_BYTES,
                     recursive: bool = False, stage_dir: str | None = None) -> DataFrame:
     """One row per line: ``file_path`` (as Spark reports it), 1-based ``line_no``, ``line``.
 
@@ -72,7 +75,8 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], broadcast_r
     splits = splits.select(
         "file_path", "block_start", "_first_id",
         (F.sum("_rows").over(per_file) - F.col("_rows")).alias("_before")).checkpoint(eager=True)
-    if splits.count() <= broadcast_rows:
+    size = splits.select(F.sum(F.octet_length("file_path") + SPLIT_ROW_BYTES)).first()[0] or 0
+    if size <= broadcast_bytes:
         splits = F.broadcast(splits)
     numbered = raw.join(splits, ["file_path", "block_start"])
     line_no = (F.col("_before") + F.col("_row_id") - F.col("_first_id") + 1).cast("bigint")
@@ -90,7 +94,7 @@ def root_prefix(root: str) -> str:
 
 
 def read_landed_files(spark: SparkSession, root: str, manifest: DataFrame,
-                      broadcast_rows: int = SPLIT_BROADCAST_ROWS, stage_dir: str | None = None) -> DataFrame:
+                      broadcast_bytes: int = SPLIT_BROADCAST_BYTES, stage_dir: str | None = None) -> DataFrame:
     """Lines of landed files under ``root`` as (file_id, line_no, line).
 
     ``manifest`` needs ``file_id`` and ``path`` (relative to ``root``); files
@@ -99,7 +103,7 @@ def read_landed_files(spark: SparkSession, root: str, manifest: DataFrame,
     threshold and shuffles otherwise.
     """
     prefix = root_prefix(root)
-    lines = read_text_lines(spark, root, broadcast_rows, recursive=True, stage_dir=stage_dir)
+    lines = read_text_lines(spark, root, broadcast_bytes, recursive=True, stage_dir=stage_dir)
     lines = lines.withColumn("path", F.substring("file_path", len(prefix) + 1, 1 << 30))
     return lines.join(manifest.select("file_id", "path"), "path").select("file_id", "line_no", "line")
 

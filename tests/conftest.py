@@ -6,7 +6,9 @@ variable TEST_DATA_DIR.
 
 from __future__ import annotations
 
+import contextlib
 import decimal
+import io
 import os
 import sys
 import tempfile
@@ -69,3 +71,11 @@ def normalized(rows) -> list:
             return 0.0
         return v
     return sorted((tuple(one(v) for v in r) for r in rows), key=repr)
+
+
+def plan_text(df) -> str:
+    """The physical plan as ``DataFrame.explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import normalized
+from conftest import normalized, plan_text
 from stationstats.operators import summary as S
 from stationstats.plans import lines as PL
 from stationstats.sources import tables as T
@@ -48,17 +48,11 @@ def test_merge_is_idempotent_only_through_dedup(spark, sf_dir):
     assert normalized(once) == normalized(twice)
 
 
-def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def test_flagship_plan_has_one_shuffle_and_no_python(spark, landed):
-    df = PL.station_stats_of(landed)
-    plan = df._jdf.queryExecution().executedPlan()
-    text = plan.toString()
+    text = plan_text(PL.station_stats_of(landed))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        static = PL.station_stats_of(landed)._jdf.queryExecution().executedPlan().toString()
+        static = plan_text(PL.station_stats_of(landed))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "Python" not in text and "python" not in static.lower()
@@ -70,7 +64,7 @@ def test_flagship_plan_has_one_shuffle_and_no_python(spark, landed):
 def test_flagship_scan_reads_only_the_needed_columns(spark, landed):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        static = PL.station_stats_of(landed)._jdf.queryExecution().executedPlan().toString()
+        static = plan_text(PL.station_stats_of(landed))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     scan = [ln for ln in static.splitlines() if "FileScan parquet" in ln][0]

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from conftest import plan_text
 from stationstats.sources import text as X
 
 # Made-up landed files: a byte-order mark, Windows line ends, a missing final newline,
@@ -72,6 +73,24 @@ def test_numbers_hold_when_split_size_changes_before_the_action(spark, landed_ro
     assert sorted(tuple(r) for r in got) == sorted((ids[p], n, line) for p, n, line in expected_lines())
 
 
+def test_split_table_joined_by_shuffle_when_too_large_to_broadcast(spark, landed_root):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        manifest = spark.createDataFrame([(i, p) for i, p in enumerate(FILES)], "file_id long, path string")
+        numbered = X.read_landed_files(spark, landed_root, manifest, broadcast_bytes=0)
+        got = numbered.collect()
+        plan = plan_text(numbered)
+    finally:
+        for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes",
+                    "spark.sql.autoBroadcastJoinThreshold"):
+            spark.conf.unset(key)
+    ids = {p: i for i, p in enumerate(FILES)}
+    assert sorted(tuple(r) for r in got) == sorted((ids[p], n, line) for p, n, line in expected_lines())
+    assert "SortMergeJoin" in plan
+
+
 def test_semicolon_csv_rows_and_rejections(spark, landed_root):
     rows, rejected = X.read_semicolon_csv(spark, landed_root, recursive=True)
     got = sorted(tuple(r) for r in rows.collect())
