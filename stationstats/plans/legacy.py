@@ -61,11 +61,14 @@ def line_offsets(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     within a group of BLOCK_LINES blocks, and groups within the file.  Each
     running sum is a window over at most BLOCK_LINES rows, so a file of any
     size is spread over many tasks.  ``block_bits`` sets the block size
-    (2**block_bits lines).
+    (2**block_bits lines).  ``width`` is taken from ``lines`` when present
+    (else computed from ``line``); other columns are carried through.
     """
-    width = (F.octet_length("line") + 1).cast("bigint")
+    if "width" not in lines.columns:
+        lines = lines.withColumn("width", (F.octet_length("line") + 1).cast("bigint"))
+    carried = [c for c in lines.columns if c not in ("file_id", "line_no", "width")]
     block = F.shiftright(F.col("line_no") - 1, block_bits)
-    rows = lines.select("file_id", "line_no", "line", width.alias("width"), block.alias("block"))
+    rows = lines.select("file_id", "line_no", *carried, "width", block.alias("block"))
     blocks = rows.groupBy("file_id", "block").agg(F.sum("width").alias("block_bytes")) \
         .withColumn("group", F.shiftright("block", block_bits))
     groups = blocks.groupBy("file_id", "group").agg(F.sum("block_bytes").alias("group_bytes"))
@@ -81,7 +84,7 @@ def line_offsets(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
     rows = rows.withColumn("start_in_block", F.sum("width").over(in_block) - F.col("width"))
     joined = rows.join(blocks, ["file_id", "block"])
-    return joined.select("file_id", "line_no", "line", "width", "file_bytes",
+    return joined.select("file_id", "line_no", *carried, "width", "file_bytes",
                          (F.col("block_start") + F.col("start_in_block")).alias("start"))
 
 
@@ -107,19 +110,22 @@ def dotnet_number_text(x: Column) -> Column:
 
 def legacy_report_of(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES, block_bits: int = BLOCK_BITS) -> DataFrame:
     """(file_id, position, report) as the tool reports each landed file."""
-    placed = line_offsets(lines, block_bits)
-    end = F.col("start") + F.col("width") - 1
-    boundary = F.floor(end / chunk_bytes) * chunk_bytes
-    lost = (boundary >= chunk_bytes) & (boundary >= F.col("start"))
-    failing = (F.col("file_bytes") % chunk_bytes) == 0
     parts = [F.regexp_extract("line", READABLE_LINE, i) for i in range(1, 5)]
     readable = F.col("line").rlike(READABLE_LINE)
     # A leading "0" keeps the casts valid for an empty integer part and for unreadable lines.
     whole, tenth = F.concat(F.lit("0"), parts[2]).cast("double"), F.concat(F.lit("0"), parts[3]).cast("double")
     value = ((whole + tenth * 0.1)
              * F.when(parts[1] == "-", F.lit(-1.0)).otherwise(F.lit(1.0)))
-    counted = placed.where(readable & ~lost & ~failing).select(
-        "file_id", "line_no", "start", parts[0].alias("station"), value.alias("value"),
+    # Parsed before the offsets are placed, so the shuffles move station and value, not line text.
+    parsed = lines.select("file_id", "line_no", (F.octet_length("line") + 1).cast("bigint").alias("width"),
+                          F.when(readable, parts[0]).alias("station"), F.when(readable, value).alias("value"))
+    placed = line_offsets(parsed, block_bits)
+    end = F.col("start") + F.col("width") - 1
+    boundary = F.floor(end / chunk_bytes) * chunk_bytes
+    lost = (boundary >= chunk_bytes) & (boundary >= F.col("start"))
+    failing = (F.col("file_bytes") % chunk_bytes) == 0
+    counted = placed.where(F.col("station").isNotNull() & ~lost & ~failing).select(
+        "file_id", "line_no", "start", "station", "value",
         F.floor(F.col("start") / chunk_bytes).cast("bigint").alias("chunk"))
 
     # Sum of one station in one buffer, in line order.
