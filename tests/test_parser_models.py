@@ -1,9 +1,11 @@
-"""The three value parsers against plain Python models, on random value fields.
+"""The three value parsers, and the rounded mean with its text, against plain Python models.
 
 Each example is a batch of random fields over the characters that matter to
 the parsers (digits, point, signs, exponent letters, comma, space, letters
 and the field delimiter), parsed by Spark as whole ``S;<field>`` lines and
-compared with a character-by-character model.
+compared with a character-by-character model.  Random totals and counts,
+with many exact ties, check the half-to-even mean and its shortest text
+against Python's decimal arithmetic.
 """
 
 from __future__ import annotations
@@ -110,3 +112,35 @@ def test_lenient_parser_matches_model(spark, fields):
 def test_strict_parser_matches_model(spark, fields):
     got = parsed(spark, fields, "strict")
     assert all(same(g, strict_model(value_field(t))) for g, t in zip(got, fields))
+
+
+PAIRS = st.lists(st.tuples(st.integers(-10**15, 10**15), st.integers(1, 10**6)), min_size=1, max_size=300)
+
+
+def half_even_model(total_tenths: int, n: int) -> int:
+    """Mean in tenths, rounded half to even, from the exact total in tenths."""
+    from decimal import ROUND_HALF_EVEN, Decimal
+    return int((Decimal(total_tenths) / Decimal(n)).quantize(Decimal(1), rounding=ROUND_HALF_EVEN))
+
+
+def text_model(tenths: int) -> str:
+    whole, digit = divmod(abs(tenths), 10)
+    body = str(whole) if digit == 0 else f"{whole}.{digit}"
+    return "-" + body if tenths < 0 else body
+
+
+@SETTINGS
+@given(PAIRS)
+def test_half_even_mean_and_text_match_model(spark, pairs):
+    from pyspark.sql import functions as F
+
+    from stationstats.functions import numbers as N
+
+    # Ties are common: totals are made exact multiples of half the count in some rows.
+    rows = [(i, t if i % 3 else (t // n) * n + (n // 2 if n % 2 == 0 else 0), n) for i, (t, n) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "i long, total long, n long")
+    mean = N.half_even_tenths("total", "n")
+    got = df.select("i", mean.alias("mean"), N.tenths_text(mean).alias("text")).orderBy("i").collect()
+    for (i, total, n), r in zip(rows, got):
+        expected = half_even_model(total, n)
+        assert (r.mean, r.text) == (expected, text_model(expected)), (total, n)
