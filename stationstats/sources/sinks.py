@@ -14,16 +14,23 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_text_lines(df: DataFrame, path: str, column: str = "report", single_file: bool = False) -> None:
-    """Write one text line per row of ``column``, replacing earlier output.
-
-    ``single_file`` merges the (already small) report into one part file;
-    row order inside each part follows the DataFrame.
+def text_output(df: DataFrame, column: str = "report", single_file: bool = False) -> DataFrame:
+    """The rows ``write_text_lines`` writes: ``column`` alone, in one partition when ``single_file``.
+
+    One partition is reached by a shuffle of the (already small) report.
+    ``coalesce(1)`` would instead pull the whole stage that produces the
+    report, such as the final aggregation over every map task's partial
+    summaries, into one task.  Without ``single_file``, row order inside
+    each part follows the DataFrame; the shuffle does not keep it, so
+    ordered reports are written without it.
     """
     out = df.select(column)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").option("lineSep", "\n").text(path)
+    return out.repartition(1) if single_file else out
+
+
+def write_text_lines(df: DataFrame, path: str, column: str = "report", single_file: bool = False) -> None:
+    """Write one text line per row of ``column``, replacing earlier output (see ``text_output``)."""
+    text_output(df, column, single_file).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def read_text_report(spark: SparkSession, path: str, column: str = "report") -> DataFrame:

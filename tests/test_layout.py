@@ -44,3 +44,19 @@ def test_per_file_reports_one_part_file_per_path(spread, sf_dir, scratch):
     counts = part_files(os.path.join(out, "reports"))
     assert counts and set(counts.values()) == {1}
     assert len(counts) == written.select("file_id").distinct().count()
+
+
+def test_single_file_report_keeps_the_final_aggregation_parallel(spark, sf_dir):
+    from conftest import plan_text
+    from stationstats.sources import sinks
+    from stationstats.sources import tables as T
+
+    report = reports.report_of(T.reading_lines(spark, sf_dir))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(sinks.text_output(report, single_file=True))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines_ = plan.splitlines()
+    top_exchange = next(i for i, ln in enumerate(lines_) if "Exchange" in ln)
+    assert "SinglePartition" in lines_[top_exchange] and "Coalesce" not in plan
