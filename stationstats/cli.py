@@ -1,7 +1,10 @@
 """The report job from the command line.
 
     python -m stationstats INPUT [INPUT ...] --out DIR [options]
-    spark-submit stationstats/__main__.py INPUT [INPUT ...] --out DIR [options]
+    spark-submit --py-files stationstats.zip stationstats/__main__.py INPUT [INPUT ...] --out DIR [options]
+
+(``stationstats.zip`` is the package folder zipped; the plan uses only
+built-in expressions, so executors run no Python of the package.)
 
 INPUT is one or more text files or folders of ``station;value`` lines, or,
 with ``--table``, one folder holding the stored ``reading_lines`` table.  The
