@@ -14,7 +14,8 @@ Line numbers are computed without sending a file's lines to one task:
    rows of one split are contiguous and in file order;
 2. a small aggregation over that table gives, per split, its first row id
    and its row count, and a window over the splits of each file gives the
-   number of lines in earlier splits;
+   number of lines in earlier splits (that window holds one row per split
+   of one file: 4,000 rows for a 1 TB file at 256 MB splits);
 3. each line's number is the lines before its split plus its place in it.
 
 Both steps read the written table, not the files, so they agree on the
