@@ -5,7 +5,8 @@ the parsers (digits, point, signs, exponent letters, comma, space, letters
 and the field delimiter), parsed by Spark as whole ``S;<field>`` lines and
 compared with a character-by-character model.  Random totals and counts,
 with many exact ties, check the half-to-even mean and its shortest text
-against Python's decimal arithmetic.
+against Python's decimal arithmetic, and random slicings of random lines
+check that merged slice summaries equal the summary of everything.
 """
 
 from __future__ import annotations
@@ -144,3 +145,30 @@ def test_half_even_mean_and_text_match_model(spark, pairs):
     for (i, total, n), r in zip(rows, got):
         expected = half_even_model(total, n)
         assert (r.mean, r.text) == (expected, text_model(expected)), (total, n)
+
+
+ROWS = st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", "", "Hot", "hot "]),
+                          st.integers(-999, 999), st.integers(0, 5)), min_size=1, max_size=300)
+
+
+@SETTINGS
+@given(ROWS)
+def test_merging_slice_summaries_equals_summarising_everything(spark, rows):
+    from stationstats.operators import summary as S
+    from stationstats.plans import lines as PL
+
+    # Made-up lines "station;value" in random slices (files); one station holds most rows.
+    data = [(slice_, n + 1, f"{station};{'-' if t < 0 else ''}{abs(t) // 10}.{abs(t) % 10}")
+            for n, (station, t, slice_) in enumerate(rows)]
+    df = spark.createDataFrame(data, "file_id long, line_no long, line string")
+    per_slice = PL.per_file_summary_of(df)
+    merged = sorted(tuple(r) for r in PL.merge_stored_of(per_slice.drop("file_id")).collect())
+    whole = sorted(tuple(r) for r in PL.key_summary_of(df).collect())
+    assert merged == whole
+    expected = {}
+    for station, t, _ in rows:
+        lo, hi, total, n = expected.get(station, (t, t, 0, 0))
+        expected[station] = (min(lo, t), max(hi, t), total + t, n + 1)
+    got = {r.station: (r.min_t, r.max_t, r.sum_t, r.n) for r in S.merge_tenths(
+        S.tenths_from_stored(per_slice.drop("file_id"))).collect()}
+    assert got == expected
