@@ -12,7 +12,7 @@ The jobs leave physical choices to Spark; these settings size them.
   coalesces partitions that turn out small and splits skewed join
   partitions.
 * Broadcasts stay at Spark's size threshold; jobs that broadcast a table
-  of their own (the split table of the text reader) count its rows first.
+  of their own (the split table of the text reader) measure its bytes first.
 * Streaming jobs that drop redelivered rows keep one state entry per
   distinct id, which outgrows executor memory on a large feed; the RocksDB
   state store keeps that state on local disk, backed up with each
