@@ -1,17 +1 @@
-"""Column expressions: line cleaning and splitting, value parsers, exact rounding and number text."""
-
-from .lines import (BYTE_ORDER_MARK, DELIMITER, clean_line, has_delimiter, station_of,
-                    strip_byte_order_mark, strip_carriage_return, value_field_of)
-from .numbers import (decimal_to_tenths, double_text, half_even_tenths, integral_div,
-                      plain_decimal_text, tenths_text, tenths_to_decimal, tenths_to_double)
-from .parsers import (EXACT_DECIMAL, LENIENT_PREFIX, STRICT_NUMBER, TENTHS_PREFIX, is_strict_number,
-                      lenient_exact10, lenient_text, parse_lenient, parse_strict, parse_tenths,
-                      strict_exact10, tenths_text as tenths_prefix, times_ten)
-
-__all__ = [
-    "BYTE_ORDER_MARK", "DELIMITER", "EXACT_DECIMAL", "LENIENT_PREFIX", "STRICT_NUMBER", "TENTHS_PREFIX",
-    "clean_line", "decimal_to_tenths", "double_text", "half_even_tenths", "has_delimiter", "integral_div",
-    "is_strict_number", "lenient_exact10", "lenient_text", "parse_lenient", "parse_strict", "parse_tenths",
-    "plain_decimal_text", "station_of", "strict_exact10", "times_ten", "strip_byte_order_mark", "strip_carriage_return",
-    "tenths_prefix", "tenths_text", "tenths_to_decimal", "tenths_to_double", "value_field_of",
-]
+"""Column expressions: lines, value parsers, rounding and number text."""

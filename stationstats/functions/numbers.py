@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 
 from .lines import col
 
-# Wide exact decimal used to print doubles in plain notation.
-PRINT_DECIMAL = "decimal(38,18)"
-
-
 def integral_div(a: Column, b: Column) -> Column:
     """SQL ``a div b``: division truncated toward zero, as BIGINT."""
     return F.call_function("div", a, b)
@@ -37,7 +33,7 @@ def half_even_tenths(scaled_total: Column | str, n: Column | str) -> Column:
     x, n = col(scaled_total), col(n)
     magnitude = F.abs(x)
     q = integral_div(magnitude, n)
-    twice_rest = (magnitude - q * n) * 2
+    twice_rest = (magnitude % n) * 2
     rounded = q + F.when(twice_rest > n, 1).when(twice_rest == n, q % 2).otherwise(0)
     return F.when(n > 0, F.when(x < 0, -rounded).otherwise(rounded))
 
@@ -67,19 +63,15 @@ def tenths_text(tenths: Column | str) -> Column:
     return F.when(t < 0, F.concat(F.lit("-"), body)).otherwise(body)
 
 
-def plain_decimal_text(value: Column | str) -> Column:
-    """Shortest plain text of an exact decimal: no exponent, no trailing zeros or point."""
-    text = col(value).cast(PRINT_DECIMAL).cast("string")
-    stripped = F.regexp_replace(text, r"(\.[0-9]*?)0+\z", "$1")
-    stripped = F.regexp_replace(stripped, r"\.\z", "")
-    return F.when(stripped == "-0", F.lit("0")).otherwise(stripped)
-
-
 def double_text(value: Column | str) -> Column:
-    """Shortest plain text of a double: 12.34, 25 (not 25.0), 0 (not -0), no exponent.
-
-    Doubles too large for DECIMAL(38,18) fall back to Spark's own text.
-    """
-    v = col(value)
-    exact = v.try_cast(PRINT_DECIMAL)
-    return F.when(exact.isNull() & v.isNotNull(), v.cast("string")).otherwise(plain_decimal_text(exact))
+    """Shortest plain text of a double of any size: 12.34, 25 (not 25.0), 0 (not -0), no exponent."""
+    text = F.abs(col(value)).cast("string")
+    mantissa = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0\z", "")
+    exponent = F.when(F.contains(text, F.lit("E")), F.substring_index(text, "E", -1).cast("int")).otherwise(0)
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    body = (F.when(exponent == 0, mantissa)
+            .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+            .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, F.length(digits)))))
+    return F.when(col(value) < 0, F.concat(F.lit("-"), body)).otherwise(body)

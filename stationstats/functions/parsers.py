@@ -5,7 +5,7 @@
              prefix is the value and the rest of the field is ignored, so
              ``-12.39`` reads as -12.3 and ``5.0abc`` as 5.0.  The result is
              the value in tenths as a BIGINT, which keeps sums exact and
-             cheap.  A prefix too long for DECIMAL(18,1) is rejected.
+             cheap.  A value too large for DECIMAL(18,1) is rejected.
 ``strict``   The whole field must be a plain decimal number: optional sign,
              digits with an optional point and at least one digit, and an
              optional exponent (``e`` or ``E``, optional sign, digits).  No
@@ -28,41 +28,22 @@ from pyspark.sql import functions as F
 
 from .lines import col
 
-# Leading one-decimal prefix accepted by the default parser.
-TENTHS_PREFIX = r"^([+-]?[0-9]*\.[0-9])"
-# The same prefix found at the start of the second field of a whole line.  At most
-# 17 integer digits, so the value always fits DECIMAL(18,1) and BIGINT tenths.
-TENTHS_IN_LINE = r"^[^;]*;([+-]?[0-9]{0,17}\.[0-9])"
+# Leading one-decimal prefix accepted by the default parser, at the start of the second field of a whole line.  At most 17
+# integer digits after leading zeros, so the value always fits DECIMAL(18,1) and BIGINT tenths.
+TENTHS_IN_LINE = r"^[^;]*;([+-]?0*[0-9]{0,17}\.[0-9])"
 # A whole plain decimal number, optionally with an exponent (\z: no line terminator allowed).
 STRICT_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 # Longest leading plain number that is not followed by an exponent marker.
 LENIENT_PREFIX = r"^([+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++))(?![eE])"
 
-# Tenths must stay below 10**18 in magnitude to fit DECIMAL(18,1).
-TENTHS_LIMIT = 10**18
 # Decimal type of one exactly kept value that need not be whole tenths (12 integer digits, 18 decimals).
 EXACT_DECIMAL = "decimal(30,18)"
 
 
-def tenths_text(value_field: Column | str) -> Column:
-    """The accepted one-decimal prefix, or '' when the field is not valid."""
-    return F.regexp_extract(col(value_field), TENTHS_PREFIX, 1)
-
-
-def parse_tenths(value_field: Column | str) -> Column:
-    """Value in tenths (BIGINT), or null when the field is not a valid one-decimal value.
-
-    ``-12.39`` gives -123, ``.5`` gives 5, ``+1.5`` gives 15.  Values outside
-    the DECIMAL(18,1) range are rejected.
-    """
-    tenths = F.replace(tenths_text(value_field), F.lit("."), F.lit("")).try_cast("bigint")
-    return F.when((tenths > -TENTHS_LIMIT) & (tenths < TENTHS_LIMIT), tenths)
-
-
 def tenths_of_line(line: Column | str) -> Column:
     """Tenths (BIGINT) of the one-decimal value of a whole ``station;value...`` line, or null.
 
-    Equal to ``parse_tenths`` of the line's cleaned value field: the prefix
+    ``-12.39`` gives -123, ``.5`` gives 5, ``+1.5`` gives 15.  The prefix
     sits at the start of the second field, where neither a first-line
     byte-order mark nor a trailing carriage return can reach.  The line is
     matched by one regular expression, referenced once, so no optimizer
@@ -76,26 +57,11 @@ def is_strict_number(value_field: Column | str) -> Column:
     return col(value_field).rlike(STRICT_NUMBER)
 
 
-def parse_strict(value_field: Column | str) -> Column:
-    """Nearest double of a whole plain number, or null when the field is not one."""
-    v = col(value_field)
-    return F.when(is_strict_number(v), v.try_cast("double"))
-
-
 def times_ten(exact: Column) -> Column:
     """An exact decimal times 10, widened by two digits so nothing is rounded."""
     return exact * F.lit(Decimal(10))
 
 
-def strict_exact10(value_field: Column | str) -> Column:
-    """Ten times the exact decimal of a strict value, for exact totals.
-
-    Null when the value is invalid or outside the EXACT_DECIMAL range.
-    """
-    v = col(value_field)
-    return F.when(is_strict_number(v), times_ten(v.try_cast(EXACT_DECIMAL)))
-
-
 def lenient_text(value_field: Column | str) -> Column:
     """The leading number the lenient parser reads, or '' when it reads none."""
     return F.regexp_extract(col(value_field), LENIENT_PREFIX, 1)
@@ -111,13 +77,3 @@ def lenient_exact10_of(text: Column | str) -> Column:
     text = col(text)
     exact = F.when(text == "", F.lit(0).cast(EXACT_DECIMAL)).otherwise(text.try_cast(EXACT_DECIMAL))
     return times_ten(exact)
-
-
-def parse_lenient(value_field: Column | str) -> Column:
-    """Nearest double of the leading number; 0.0 when there is none."""
-    return lenient_value_of(lenient_text(value_field))
-
-
-def lenient_exact10(value_field: Column | str) -> Column:
-    """Ten times the exact decimal of the lenient value (0 when it reads none)."""
-    return lenient_exact10_of(lenient_text(value_field))

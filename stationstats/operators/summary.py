@@ -8,10 +8,9 @@ the end, from the merged total and count, never averaged.
 
 Two internal layouts exist:
 
-* **tenths** (``min_t``, ``max_t``, ``sum_t``, ``n``; all BIGINT) for
-  one-decimal values.  Sums of tenths are exact and keep the aggregation
-  buffer fixed-width, so Spark's hash aggregation stays in code-generated
-  long arithmetic.  The stored layout (``min_value``, ``max_value``
+* **tenths** (``min_t``, ``max_t`` and ``n`` BIGINT, ``sum_t``
+  DECIMAL(28,0)) for one-decimal values.  Sums of tenths are exact, and the
+  aggregation buffer keeps its width, so Spark aggregates by hash.  The stored layout (``min_value``, ``max_value``
   DECIMAL(18,1), ``total`` DECIMAL(28,1), ``n``) converts to and from it.
 * **values** (``min_v``, ``max_v`` DOUBLE, ``sum10`` exact decimal of ten
   times the total, ``sum_d`` DOUBLE, ``n``, ``n_exact``) for values with
@@ -32,6 +31,7 @@ from pyspark.sql import functions as F
 from ..functions import numbers as N
 
 TENTHS_STATE = ("min_t", "max_t", "sum_t", "n")
+TOTAL = "decimal(28,0)"
 STORED_COLUMNS = ("min_value", "max_value", "total", "n")
 STATS_COLUMNS = ("min_value", "mean_value", "max_value")
 
@@ -47,14 +47,14 @@ def summarize_tenths(df: DataFrame, keys: str | Sequence[str] = "station", tenth
     """One row per key: least, greatest and summed tenths and the count of non-null tenths."""
     t = F.col(tenths)
     return df.groupBy(*_keys(keys)).agg(
-        F.min(t).alias("min_t"), F.max(t).alias("max_t"), F.sum(t).alias("sum_t"), F.count(t).alias("n"),
+        F.min(t).alias("min_t"), F.max(t).alias("max_t"), F.sum(t.cast("decimal(18,0)")).alias("sum_t"), F.count(t).alias("n"),
         *extra)
 
 
 def merge_tenths(df: DataFrame, keys: str | Sequence[str] = "station", extra: Sequence[Column] = ()) -> DataFrame:
     """Merge tenths summaries: outer extremes, summed totals and counts."""
     return df.groupBy(*_keys(keys)).agg(
-        F.min("min_t").alias("min_t"), F.max("max_t").alias("max_t"), F.sum("sum_t").alias("sum_t"),
+        F.min("min_t").alias("min_t"), F.max("max_t").alias("max_t"), F.sum("sum_t").cast(TOTAL).alias("sum_t"),
         F.sum("n").alias("n"), *extra)
 
 
@@ -77,7 +77,7 @@ def tenths_from_stored(df: DataFrame, keys: str | Sequence[str] = "station") ->
         *_keys(keys),
         F.when(has, N.decimal_to_tenths("min_value")).alias("min_t"),
         F.when(has, N.decimal_to_tenths("max_value")).alias("max_t"),
-        F.when(has, N.decimal_to_tenths("total")).alias("sum_t"),
+        F.when(has, F.col("total") * 10).cast(TOTAL).alias("sum_t"),
         F.col("n").cast("bigint").alias("n"),
     )
 
@@ -125,22 +125,28 @@ def summarize_values(df: DataFrame, keys: str | Sequence[str] = "station", value
         F.sum(v).alias("sum_d"), F.count(v).alias("n"), F.count(exact10).alias("n_exact"))
 
 
-def _values_mean_tenths() -> Column:
-    exact = N.half_even_tenths("sum10", "n")
-    # Values outside the exact decimal range fall back to the double sum.
-    approximate = F.rint(F.col("sum_d") / F.col("n") * 10).cast("bigint")
-    return F.when(F.col("n_exact") == F.col("n"), exact).otherwise(approximate)
+def _values_mean() -> tuple[Column, Column]:
+    """The rounded mean as DOUBLE and as text.
+
+    Values outside the exact decimal range fall back to the double sum,
+    which has no tenths left to round when it is large.
+    """
+    is_exact = F.col("n_exact") == F.col("n")
+    exact = F.when(is_exact, N.half_even_tenths("sum10", "n"))
+    plain = F.col("sum_d") / F.col("n")
+    rough = F.when(F.abs(plain) < 1e15, F.rint(plain * 10) / 10).otherwise(plain) + F.lit(0.0)
+    return F.coalesce(N.tenths_to_double(exact), rough), F.coalesce(N.tenths_text(exact), N.double_text(rough))
 
 
 def stats_from_values(df: DataFrame, keys: str | Sequence[str] = "station") -> DataFrame:
     """Min and max as parsed, and the exactly rounded mean, for keys with at least one value."""
     return df.where(F.col("n") > 0).select(
         *_keys(keys), F.col("min_v").alias("min_value"),
-        N.tenths_to_double(_values_mean_tenths()).alias("mean_value"), F.col("max_v").alias("max_value"))
+        _values_mean()[0].alias("mean_value"), F.col("max_v").alias("max_value"))
 
 
 def report_from_values(df: DataFrame, key: str = "station") -> DataFrame:
     """``station;min;mean;max`` for values summaries, numbers in shortest plain text."""
-    report = F.concat_ws(";", F.col(key), N.double_text("min_v"), N.tenths_text(_values_mean_tenths()),
+    report = F.concat_ws(";", F.col(key), N.double_text("min_v"), _values_mean()[1],
                          N.double_text("max_v"))
     return df.where(F.col("n") > 0).select(report.alias("report"))

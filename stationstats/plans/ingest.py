@@ -40,17 +40,17 @@ def ingest(spark: SparkSession, lines: DataFrame, out_dir: str, parser: str = "t
 
 def ingest_tenths(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed one-decimal measurements, invalid lines to quarantine."""
-    out_dir = out_dir or workspace.job_dir(spark, "ingest_tenths")
+    out_dir = out_dir or workspace.job_dir(spark, "ingest_tenths", base_dir)
     return ingest(spark, T.reading_lines(spark, base_dir), out_dir, "tenths")
 
 
 def ingest_strict(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows with general floating-point values, invalid lines to quarantine."""
-    out_dir = out_dir or workspace.job_dir(spark, "ingest_strict")
+    out_dir = out_dir or workspace.job_dir(spark, "ingest_strict", base_dir)
     return ingest(spark, T.reading_lines(spark, base_dir), out_dir, "strict")
 
 
 def ingest_lenient(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed rows under the lenient parser; only lines without ``;`` are rejected."""
-    out_dir = out_dir or workspace.job_dir(spark, "ingest_lenient")
-    return ingest(spark, T.reading_lines(spark, base_dir), out_dir, "lenient", quarantine=True)
+    """Typed rows under the lenient parser; lines without ``;`` are left out."""
+    out_dir = out_dir or workspace.job_dir(spark, "ingest_lenient", base_dir)
+    return ingest(spark, T.reading_lines(spark, base_dir), out_dir, "lenient", quarantine=False)

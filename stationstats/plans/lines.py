@@ -164,7 +164,7 @@ def per_file_summary(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
     The summaries are written as Parquet partitioned by ``file_id`` and read back.
     """
-    out_dir = out_dir or workspace.job_dir(spark, "per_file_summary")
+    out_dir = out_dir or workspace.job_dir(spark, "per_file_summary", base_dir)
     summary = per_file_summary_of(T.reading_lines(spark, base_dir))
     sinks.write_table(summary, out_dir, partition_by=["file_id"])
     stored = spark.read.schema("station string, min_value decimal(18,1), max_value decimal(18,1), "
@@ -183,10 +183,16 @@ def split_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_fields_of(T.reading_lines(spark, base_dir))
 
 
-def filter_undelimited(spark: SparkSession, base_dir: str, observation: Observation | None = None) -> DataFrame:
-    """Lines with at least two fields; the dropped count lands in ``observation`` after an action."""
-    observation = observation or Observation("filter_undelimited")
-    return filter_undelimited_of(T.reading_lines(spark, base_dir), observation)
+def filter_undelimited(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines with at least two fields, written to ``lines``; ``dropped`` has the number of the others.
+
+    Both are Parquet folders below ``out_dir``; the lines are counted as they are written.
+    """
+    out_dir = out_dir or workspace.job_dir(spark, "filter_undelimited", base_dir)
+    observation = Observation("filter_undelimited")
+    sinks.write_table(filter_undelimited_of(T.reading_lines(spark, base_dir), observation), f"{out_dir}/lines")
+    sinks.write_table(spark.createDataFrame([tuple(observation.get.values())], ", ".join(f"{c} bigint" for c in observation.get)), f"{out_dir}/dropped")
+    return spark.read.parquet(f"{out_dir}/lines")
 
 
 def validate_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Jobs over the typed readings feed (``readings``).
 
 A reading may be delivered more than once, always as an exact copy with the
-same ``reading_id``; each reading counts once.  ``dropDuplicates`` is an
-aggregation with a partial step, so many copies of one id collapse on the
-map side before the shuffle by ``reading_id``.  The per-station aggregation
+same ``reading_id``; each reading counts once.  ``distinct`` over the whole
+row is a hash aggregation with a partial step, so copies collapse on the map
+side before the shuffle, and nothing is sorted.  The per-station aggregation
 that follows again pre-aggregates before its (small) shuffle, so a hot
 station never lands whole in one task.
 
@@ -25,7 +25,7 @@ from . import workspace
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """One row per reading_id (copies are identical)."""
-    return readings.select("reading_id", "batch_id", "station", "value").dropDuplicates(["reading_id"])
+    return readings.select("reading_id", "batch_id", "station", "value").distinct()
 
 
 def with_tenths(readings: DataFrame) -> DataFrame:
@@ -69,6 +69,6 @@ def station_stats_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def per_batch_summary_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-batch, per-station summaries in the stored layout, written as a table and read back."""
-    out_dir = out_dir or workspace.job_dir(spark, "per_batch_summary_readings")
+    out_dir = out_dir or workspace.job_dir(spark, "per_batch_summary_readings", base_dir)
     sinks.write_table(per_batch_summary_of(T.readings(spark, base_dir)), f"{out_dir}/batch_summaries")
     return spark.read.parquet(f"{out_dir}/batch_summaries")

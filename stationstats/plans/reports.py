@@ -61,7 +61,7 @@ def _quarantine(lines: DataFrame, out_dir: str, parser: str = "tenths") -> None:
 def file_to_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                    with_count: bool = False) -> DataFrame:
     """The report job: landed lines to one report line per station, invalid lines set aside."""
-    out_dir = out_dir or workspace.job_dir(spark, "file_to_report")
+    out_dir = out_dir or workspace.job_dir(spark, "file_to_report", base_dir)
     lines = T.reading_lines(spark, base_dir)
     _quarantine(lines, out_dir)
     return _write_and_read(spark, report_of(lines, with_count), out_dir)
@@ -69,13 +69,13 @@ def file_to_report(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 def file_to_report_with_count(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report lines followed by `` - n``, the number of values counted."""
-    out_dir = out_dir or workspace.job_dir(spark, "file_to_report_with_count")
+    out_dir = out_dir or workspace.job_dir(spark, "file_to_report_with_count", base_dir)
     return file_to_report(spark, base_dir, out_dir, with_count=True)
 
 
 def file_to_report_compat(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report with zero-seeded extremes, written in order of first appearance."""
-    out_dir = out_dir or workspace.job_dir(spark, "file_to_report_compat")
+    out_dir = out_dir or workspace.job_dir(spark, "file_to_report_compat", base_dir)
     numbered = compat_report_of(T.reading_lines(spark, base_dir))
     # Range-partitioned and sorted: part files hold consecutive positions, in order.
     sinks.write_table(numbered.orderBy("position"), f"{out_dir}/numbered")
@@ -86,7 +86,7 @@ def file_to_report_compat(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 def file_to_report_strict(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report with values parsed as whole plain numbers; rejected lines set aside with reason."""
-    out_dir = out_dir or workspace.job_dir(spark, "file_to_report_strict")
+    out_dir = out_dir or workspace.job_dir(spark, "file_to_report_strict", base_dir)
     lines = T.reading_lines(spark, base_dir)
     _quarantine(lines, out_dir, "strict")
     return _write_and_read(spark, values_report_of(lines, "strict"), out_dir)
@@ -94,13 +94,13 @@ def file_to_report_strict(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 def file_to_report_lenient(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report with the lenient parser: unreadable values count as 0."""
-    out_dir = out_dir or workspace.job_dir(spark, "file_to_report_lenient")
+    out_dir = out_dir or workspace.job_dir(spark, "file_to_report_lenient", base_dir)
     return _write_and_read(spark, values_report_of(T.reading_lines(spark, base_dir), "lenient"), out_dir)
 
 
 def per_file_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """One report per landed file, in a folder named after the file's path."""
-    out_dir = out_dir or workspace.job_dir(spark, "per_file_report")
+    out_dir = out_dir or workspace.job_dir(spark, "per_file_report", base_dir)
     reports = per_file_report_of(T.reading_lines(spark, base_dir))
     named = reports.join(T.line_files(spark, base_dir).select("file_id", "path"), "file_id")
     sinks.write_text_by(named, f"{out_dir}/reports", "path")
@@ -111,13 +111,13 @@ def per_file_report(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 def readings_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report from the typed readings feed, each reading counted once."""
-    out_dir = out_dir or workspace.job_dir(spark, "readings_report")
+    out_dir = out_dir or workspace.job_dir(spark, "readings_report", base_dir)
     summary = PR.readings_tenths_summary_of(T.readings(spark, base_dir))
     return _write_and_read(spark, S.report_from_tenths(summary), out_dir)
 
 
 def summary_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report from stored batch summaries, without rescanning any lines."""
-    out_dir = out_dir or workspace.job_dir(spark, "summary_report")
+    out_dir = out_dir or workspace.job_dir(spark, "summary_report", base_dir)
     merged = PS.merged_tenths_of(T.batch_summaries(spark, base_dir))
     return _write_and_read(spark, S.report_from_tenths(merged), out_dir)

@@ -42,7 +42,7 @@ def merged_station_stats_of(summaries: DataFrame) -> DataFrame:
 def mean_half_even_of(summaries: DataFrame) -> DataFrame:
     """Rounded one-decimal mean of each distinct stored row (null when n = 0)."""
     rows = distinct_summaries(summaries)
-    mean = N.half_even_tenths(N.decimal_to_tenths("total"), "n")
+    mean = N.half_even_tenths(F.col("total") * 10, "n")
     return rows.select("batch_id", "station", N.tenths_to_double(mean).alias("mean_value"))
 
 
@@ -54,10 +54,10 @@ def combined_tenths_of(lines: DataFrame, readings: DataFrame, summaries: DataFra
     """
     line_rows = M.measurements(lines).select(
         "station", F.col("tenths").alias("min_t"), F.col("tenths").alias("max_t"),
-        F.col("tenths").alias("sum_t"), F.when(F.col("tenths").isNotNull(), 1).otherwise(0).cast("bigint").alias("n"))
+        F.col("tenths").cast(S.TOTAL).alias("sum_t"), F.when(F.col("tenths").isNotNull(), 1).otherwise(0).cast("bigint").alias("n"))
     reading_rows = PR.with_tenths(PR.distinct_readings(readings)).select(
         "station", F.col("tenths").alias("min_t"), F.col("tenths").alias("max_t"),
-        F.col("tenths").alias("sum_t"), F.when(F.col("tenths").isNotNull(), 1).otherwise(0).cast("bigint").alias("n"))
+        F.col("tenths").cast(S.TOTAL).alias("sum_t"), F.when(F.col("tenths").isNotNull(), 1).otherwise(0).cast("bigint").alias("n"))
     summary_rows = S.tenths_from_stored(distinct_summaries(summaries))
     return S.merge_tenths(line_rows.unionByName(reading_rows).unionByName(summary_rows))
 

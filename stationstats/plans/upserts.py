@@ -99,7 +99,7 @@ def apply_batch_summaries(spark: SparkSession, summaries: DataFrame, root: str,
 
 def summary_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Fold the stored batch summaries into a running summary table, batch by batch."""
-    root = root or workspace.job_dir(spark, "summary_upsert")
+    root = root or workspace.job_dir(spark, "summary_upsert", base_dir)
     return apply_batch_summaries(spark, T.batch_summaries(spark, base_dir), root)
 
 
@@ -156,5 +156,5 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, ro
 
 def incremental_file_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """A scheduled run over the landed files: ingest what is new, upsert the stored summary."""
-    root = root or workspace.job_dir(spark, "incremental_file_ingest")
+    root = root or workspace.job_dir(spark, "incremental_file_ingest", base_dir)
     return ingest_new_files(spark, T.reading_lines(spark, base_dir), T.line_files(spark, base_dir), root)

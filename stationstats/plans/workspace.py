@@ -8,6 +8,7 @@ is made for the session.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -32,7 +33,17 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
-    """A folder for one job below the shared root; ``run`` defaults to a fresh id."""
-    run = run or uuid.uuid4().hex[:12]
-    return f"{shared_root(spark)}/stationstats/{job}/{run}"
+def job_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    """The folder of a job over the tables in ``base_dir``: the same one each time.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, so a later
+    session replaces or resumes what an earlier one left; without that
+    setting it lasts as long as the session.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir") or shared_root(spark)
+    return f"{root.rstrip('/')}/stationstats/{job}/{hashlib.sha256(base_dir.encode()).hexdigest()[:16]}"
+
+
+def fresh_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job below the shared root."""
+    return f"{shared_root(spark)}/stationstats/{job}/{uuid.uuid4().hex[:12]}"

@@ -61,7 +61,7 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], broadcast_b
     receives the scanned lines (default: a fresh folder below the session's
     checkpoint folder, which on a cluster is shared storage).
     """
-    stage_dir = stage_dir or workspace.job_dir(spark, "text_lines")
+    stage_dir = stage_dir or workspace.fresh_dir(spark, "text_lines")
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(recursive).lower())
     scanned = (reader.text(_as_list(paths))
                .select(F.col("_metadata.file_path").alias("file_path"),
@@ -99,13 +99,20 @@ def read_landed_files(spark: SparkSession, root: str, manifest: DataFrame,
     """Lines of landed files under ``root`` as (file_id, line_no, line).
 
     ``manifest`` needs ``file_id`` and ``path`` (relative to ``root``); files
-    under ``root`` that it does not list are left out.  The manifest has one
+    under ``root`` that it does not list are left out.  Spark's readers skip
+    files whose name begins with ``_`` or ``.``, so listing one is an error.
+    The manifest has one
     row per file, so Spark broadcasts it while it is below the broadcast
     threshold and shuffles otherwise.
     """
+    hidden = manifest.where(F.substring_index("path", "/", -1).rlike("^[_.]")).select("path").first()
+    if hidden:
+        raise ValueError(f"{hidden[0]!r} can't be read: its name begins with '_' or '.'")
     prefix = root_prefix(root)
     lines = read_text_lines(spark, root, broadcast_bytes, recursive=True, stage_dir=stage_dir)
-    lines = lines.withColumn("path", F.substring("file_path", len(prefix) + 1, 1 << 30))
+    # Spark reports paths percent-encoded, with "+" as it is.
+    decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    lines = lines.withColumn("path", F.substring(decoded, len(prefix) + 1, 1 << 30))
     return lines.join(manifest.select("file_id", "path"), "path").select("file_id", "line_no", "line")
 
 
@@ -134,7 +141,7 @@ def read_semicolon_csv(spark: SparkSession, paths: str | Sequence[str],
     # field present carries the carriage return of a Windows line end.
     wrong_count = F.col("_corrupt_record").isNotNull()
     station = F.when(F.col("value").isNull(), L.strip_carriage_return("station")).otherwise(F.col("station"))
-    station = F.coalesce(L.strip_byte_order_mark(station, None), F.lit(""))
+    station = F.coalesce(station, F.lit(""))
     value = L.strip_carriage_return("value")
     reason = (F.when(wrong_count & F.col("value").isNull(), F.lit("too_few_fields"))
               .when(wrong_count, F.lit("too_many_fields"))

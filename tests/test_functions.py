@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationstats.functions import lines as L
 from stationstats.functions import numbers as N
-from stationstats.functions import parsers as P
+from stationstats.operators import measurements as M
 
 
 def one_column(spark, values, expr, kind="string"):
@@ -30,13 +30,18 @@ def test_station_and_value_field(spark):
     assert one_column(spark, lines, L.value_field_of) == ["5.0", "5.0", "1.5", None, None, "-3.2", "b"]
 
 
+def parsed(spark, text, parser):
+    lines = spark.createDataFrame([(f"A;{text}",)], "line string")
+    return M.parse_lines(lines, parser).first()["tenths" if parser == "tenths" else "value"]
+
+
 @pytest.mark.parametrize("text,tenths", [
     ("12.3", 123), ("-12.39", -123), (".5", 5), ("+1.5", 15), ("-0.0", 0), ("5.0abc", 50), ("99.9", 999),
     ("12", None), ("1,5", None), ("NaN", None), ("Infinity", None), (" 1.5", None), ("", None), ("1e5", None),
-    ("-.7", -7), ("1.", None),
+    ("-.7", -7), ("1.", None), ("00000000000000000012.5", 125),
 ])
 def test_tenths_parser(spark, text, tenths):
-    assert one_column(spark, [text], P.parse_tenths) == [tenths]
+    assert parsed(spark, text, "tenths") == tenths
 
 
 @pytest.mark.parametrize("text,value", [
@@ -44,14 +49,14 @@ def test_tenths_parser(spark, text, tenths):
     ("NaN", None), ("1.5d", None), ("1,5", None), (" 1.5", None), ("", None), ("0x1p3", None),
 ])
 def test_strict_parser(spark, text, value):
-    assert one_column(spark, [text], P.parse_strict) == [value]
+    assert parsed(spark, text, "strict") == value
 
 
 @pytest.mark.parametrize("text,value", [
     ("12.3", 12.3), ("5.0abc", 5.0), ("n/a", 0.0), ("", 0.0), ("1e5", 0.0), ("-.5x", -0.5), ("1,5", 1.0),
 ])
 def test_lenient_parser(spark, text, value):
-    assert one_column(spark, [text], P.parse_lenient) == [value]
+    assert parsed(spark, text, "lenient") == value
 
 
 @pytest.mark.parametrize("total,n,mean", [
@@ -80,7 +85,8 @@ def test_tenths_text(spark, tenths, text):
 
 
 @pytest.mark.parametrize("value,text", [(25.0, "25"), (-7.5, "-7.5"), (-0.0, "0"), (12.34, "12.34"),
-                                        (0.1 + 0.2, "0.30000000000000004"), (1e7, "10000000")])
+                                        (0.1 + 0.2, "0.30000000000000004"), (1e7, "10000000"), (1e20, "1" + "0" * 20),
+                                        (-1.25e300, "-125" + "0" * 298), (1e-19, "0." + "0" * 18 + "1"), (12345678.5, "12345678.5")])
 def test_double_text(spark, value, text):
     assert one_column(spark, [value], N.double_text, "double") == [text]
 

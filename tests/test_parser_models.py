@@ -36,10 +36,10 @@ def digits_from(s: str, i: int) -> int:
 
 
 def tenths_model(field: str):
-    """Optional sign, up to 17 digits, '.', one digit at the start; the rest ignored."""
+    """Optional sign, digits (17 at most after zeros), '.', one digit at the start; the rest ignored."""
     i = 1 if field[:1] in ("+", "-") else 0
     j = digits_from(field, i)
-    if j - i > 17 or field[j:j + 1] != "." or field[j + 1:j + 2] == "" or field[j + 1] not in DIGITS:
+    if len(field[i:j].lstrip("0")) > 17 or field[j:j + 1] != "." or field[j + 1:j + 2] == "" or field[j + 1] not in DIGITS:
         return None
     magnitude = int((field[i:j] or "0") + field[j + 1])
     return -magnitude if field[:1] == "-" else magnitude
