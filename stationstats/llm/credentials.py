@@ -43,17 +43,20 @@ def learn_log_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of character pairs from labelled strings (value, secret).
 
     Two first-order Markov models are counted, one from the strings marked
-    secret and one from the others, with one added to every count.  Only the
-    counts of pairs, a fixed number, come to the driver.
+    secret and one from the others; after characters seen rarely they lean on
+    how common the next character is overall.  Only the counts of pairs, a
+    fixed number, come to the driver.
     """
     characters = F.filter(F.split("value", ""), lambda c: c != "")
     pairs = F.arrays_zip(F.slice(characters, 1, F.size(characters) - 1).alias("one"), F.slice(characters, 2, F.size(characters)).alias("two"))
     found = (samples.where("secret is not null and length(value) > 1").select("secret", F.inline(pairs).alias("one", "two"))
              .groupBy("secret", F.position("one", F.lit(ALPHABET)).alias("one"), F.position("two", F.lit(ALPHABET)).alias("two")).count())
-    counts = np.ones((2, STATES, STATES))
+    counts = np.zeros((2, STATES, STATES))
     for secret, one, two, n in found.collect():
         counts[int(secret), one, two] += n
-    logs = np.log(counts / counts.sum(axis=2, keepdims=True))
+    common = counts.sum(axis=1, keepdims=True) + 1
+    common /= common.sum(axis=2, keepdims=True)
+    logs = np.log((counts + STATES * common) / (counts.sum(axis=2, keepdims=True) + STATES))
     return (logs[1] - logs[0]).ravel().tolist()
 
 

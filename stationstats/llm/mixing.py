@@ -62,7 +62,7 @@ def domain_posteriors(docs: DataFrame, domains: Domains) -> DataFrame:
         [(k, *map(float, row)) for k, row in enumerate(domains.logs)], ", ".join(["bucket int", *(f"l{d} double" for d in each)]))
     words = _bucket_counts(docs.select("doc_id", "text"), "doc_id").join(F.broadcast(model), "bucket")
     sums = words.groupBy("doc_id").agg(F.count("*").alias("tokens"), *(F.sum(f"l{d}").alias(f"l{d}") for d in each))
-    sums = docs.select("doc_id").distinct().join(sums.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left").na.fill(0)
+    sums = docs.select("doc_id").distinct().join(sums.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left").na.fill(0, ["tokens", *(f"l{d}" for d in each)])
     logits = [F.lit(float(domains.priors[d])) + F.col(f"l{d}") / F.sqrt(F.greatest("tokens", F.lit(1))) for d in each]
     top = F.greatest(*logits) if len(logits) > 1 else logits[0]
     weights = sums.select("doc_id", "tokens", *(F.exp(logit - top).alias(f"w{d}") for d, logit in enumerate(logits)))
