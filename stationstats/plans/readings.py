@@ -1,8 +1,8 @@
 """Jobs over the typed readings feed (``readings``).
 
 A reading may be delivered more than once, always as an exact copy with the
-same ``reading_id``; each reading counts once.  ``distinct`` over the whole
-row is a hash aggregation with a partial step, so copies collapse on the map
+same ``reading_id``; each reading counts once.  ``distinct`` over the
+needed columns is a hash aggregation with a partial step, so copies collapse on the map
 side before the shuffle, and nothing is sorted.  The per-station aggregation
 that follows again pre-aggregates before its (small) shuffle, so a hot
 station never lands whole in one task.
@@ -23,9 +23,9 @@ from ..sources import tables as T
 from . import workspace
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One row per reading_id (copies are identical)."""
-    return readings.select("reading_id", "batch_id", "station", "value").distinct()
+def distinct_readings(readings: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One row per reading_id with ``keys`` (default: station) and value, in which copies agree."""
+    return readings.select("reading_id", *(keys or ["station"]), "value").distinct()
 
 
 def with_tenths(readings: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def with_tenths(readings: DataFrame) -> DataFrame:
 def readings_tenths_summary_of(readings: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Tenths summary per ``keys`` (default: station) of the distinct readings."""
     keys = keys or ["station"]
-    return S.summarize_tenths(with_tenths(distinct_readings(readings)), keys)
+    return S.summarize_tenths(with_tenths(distinct_readings(readings, keys)), keys)
 
 
 def key_summary_readings_of(readings: DataFrame) -> DataFrame:
