@@ -17,6 +17,8 @@ from stationstats.llm.hashing import SPACED_WORDS, texts, word_pieces
 #: Labelled documents that the model is fitted on, at most; chosen by a hash of doc_id.
 TRAINING_ROWS = 20_000
 PAIRS = 60_000
+#: Pairs whose feature differences are held in memory at once.
+PAIR_BLOCK = 4_096
 STEPS = 300
 
 #: Classes of bytes: letters in three groups, digits, blanks, line ends, each punctuation mark, other bytes.
@@ -81,12 +83,21 @@ def fit(rows: np.ndarray, good: np.ndarray, pairs: int = PAIRS, steps: int = STE
         return Ranking(np.zeros(FEATURES), -1.0 if good.all() else 1.0)
     rng = np.random.default_rng(7)
     scale = rows.std(axis=0) + 0.01
-    gaps = (rows[rng.choice(np.nonzero(good)[0], pairs)] - rows[rng.choice(np.nonzero(~good)[0], pairs)]) / scale
+    better, worse = rng.choice(np.nonzero(good)[0], pairs), rng.choice(np.nonzero(~good)[0], pairs)
+    spread = np.zeros((rows.shape[1], rows.shape[1]))
+    for start in range(0, pairs, PAIR_BLOCK):
+        block = slice(start, start + PAIR_BLOCK)
+        gaps = (rows[better[block]] - rows[worse[block]]) / scale
+        spread += gaps.T @ gaps
+    step = 4 / max(np.linalg.eigvalsh(spread / pairs)[-1], 1e-9)
     weights, pace = np.zeros(rows.shape[1]), np.zeros(rows.shape[1])
-    step = 4 / max(np.linalg.eigvalsh(gaps.T @ gaps / pairs)[-1], 1e-9)
     for k in range(steps):
         ahead = weights + k / (k + 3) * pace
-        push = gaps.T @ (1 / (1 + np.exp(np.clip(gaps @ ahead, -500, 500)))) / pairs - 1e-4 * ahead
+        strengths = rows @ (ahead / scale)
+        wrong = 1 / (1 + np.exp(np.clip(strengths[better] - strengths[worse], -500, 500)))
+        # A row is pushed up by the pairs it should win and down by those it should lose.
+        pushed = np.bincount(better, wrong, len(rows)) - np.bincount(worse, wrong, len(rows))
+        push = pushed @ rows / scale / pairs - 1e-4 * ahead
         pace = ahead + step * push - weights
         weights = weights + pace
     weights = weights / scale
