@@ -15,6 +15,8 @@ BUCKETS = 4096
 #: Labelled documents that the classifier learns from, at most.
 TRAINING_ROWS = 5_000
 MOST_STEPS = 60
+#: The rates are written after so many steps, so that their expression stays short.
+STEPS_PER_TABLE = 8
 TOLERANCE = 1e-4
 
 
@@ -109,12 +111,15 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, staging: Staging, weights
 
     rate = F.lit(max(1.0, least))
     reached = totals * max(1.0, least)
-    for _ in range(MOST_STEPS):
+    for done in range(1, MOST_STEPS + 1):
         gaps = (reached - targets) / scale
         if np.abs(gaps).max() < TOLERANCE:
             break
         move = sum((p * float(step * gap) for p, gap in zip(chances, gaps, strict=True)), F.lit(0.0))
         rate = F.greatest(F.lit(float(least)), rate - move)
+        if done % STEPS_PER_TABLE == 0:
+            table = staging.keep(table.withColumn("rate", rate))
+            rate = F.col("rate")
         before, reached = reached, sums(*(p * rate for p in chances))
         if np.abs(reached - before).max() < TOLERANCE * targets.max() / 100:
             break
