@@ -88,7 +88,8 @@ def _zero_seed(min_t: Column, max_t: Column, zero_seeded: bool) -> tuple[Column,
     return F.least(min_t, F.lit(0)), F.greatest(max_t, F.lit(0))
 
 
-def stats_from_tenths(df: DataFrame, keys: str | Sequence[str] = "station", zero_seeded: bool = False) -> DataFrame:
+def stats_from_tenths(df: DataFrame, keys: str | Sequence[str] = "station", zero_seeded: bool = False,
+                      keep: Sequence[str] = ()) -> DataFrame:
     """Min, rounded mean and max as DOUBLE for keys with at least one value.
 
     ``zero_seeded`` reproduces extremes whose running state started at 0:
@@ -100,6 +101,7 @@ def stats_from_tenths(df: DataFrame, keys: str | Sequence[str] = "station", zero
         N.tenths_to_double(lo).alias("min_value"),
         N.tenths_to_double(N.half_even_tenths("sum_t", "n")).alias("mean_value"),
         N.tenths_to_double(hi).alias("max_value"),
+        *keep,
     )
 
 
@@ -117,12 +119,12 @@ def report_from_tenths(df: DataFrame, key: str = "station", with_count: bool = F
 # ---------------------------------------------------------------- values layout
 
 def summarize_values(df: DataFrame, keys: str | Sequence[str] = "station", value: str = "value",
-                     exact10: str = "exact10") -> DataFrame:
+                     exact10: str = "exact10", extra: Sequence[Column] = ()) -> DataFrame:
     """Summary of DOUBLE values with an exact decimal total alongside (``sum10`` is ten times it)."""
     v = F.col(value)
     return df.groupBy(*_keys(keys)).agg(
         F.min(v).alias("min_v"), F.max(v).alias("max_v"), F.sum(exact10).alias("sum10"),
-        F.sum(v).alias("sum_d"), F.count(v).alias("n"), F.count(exact10).alias("n_exact"))
+        F.sum(v).alias("sum_d"), F.count(v).alias("n"), F.count(exact10).alias("n_exact"), *extra)
 
 
 def _values_mean() -> tuple[Column, Column]:
@@ -138,15 +140,26 @@ def _values_mean() -> tuple[Column, Column]:
     return F.coalesce(N.tenths_to_double(exact), rough), F.coalesce(N.tenths_text(exact), N.double_text(rough))
 
 
-def stats_from_values(df: DataFrame, keys: str | Sequence[str] = "station") -> DataFrame:
+def merge_values(df: DataFrame, keys: str | Sequence[str] = "station") -> DataFrame:
+    """Merge values summaries: outer extremes, summed totals and counts."""
+    return df.groupBy(*_keys(keys)).agg(
+        F.min("min_v").alias("min_v"), F.max("max_v").alias("max_v"),
+        *(F.sum(c).alias(c) for c in ("sum10", "sum_d", "n", "n_exact")))
+
+
+def stats_from_values(df: DataFrame, keys: str | Sequence[str] = "station", zero_seeded: bool = False,
+                      keep: Sequence[str] = ()) -> DataFrame:
     """Min and max as parsed, and the exactly rounded mean, for keys with at least one value."""
+    lo, hi = _zero_seed(F.col("min_v"), F.col("max_v"), zero_seeded)
     return df.where(F.col("n") > 0).select(
-        *_keys(keys), F.col("min_v").alias("min_value"),
-        _values_mean()[0].alias("mean_value"), F.col("max_v").alias("max_value"))
+        *_keys(keys), lo.alias("min_value"), _values_mean()[0].alias("mean_value"), hi.alias("max_value"), *keep)
 
 
-def report_from_values(df: DataFrame, key: str = "station") -> DataFrame:
-    """``station;min;mean;max`` for values summaries, numbers in shortest plain text."""
-    report = F.concat_ws(";", F.col(key), N.double_text("min_v"), _values_mean()[1],
-                         N.double_text("max_v"))
-    return df.where(F.col("n") > 0).select(report.alias("report"))
+def report_from_values(df: DataFrame, key: str = "station", with_count: bool = False, zero_seeded: bool = False,
+                       keep: Sequence[str] = ()) -> DataFrame:
+    """``station;min;mean;max`` (optionally `` - n``) for values summaries, numbers in shortest plain text."""
+    lo, hi = _zero_seed(F.col("min_v"), F.col("max_v"), zero_seeded)
+    report = F.concat_ws(";", F.col(key), N.double_text(lo), _values_mean()[1], N.double_text(hi))
+    if with_count:
+        report = F.concat(report, F.lit(" - "), F.col("n").cast("string"))
+    return df.where(F.col("n") > 0).select(*keep, report.alias("report"))

@@ -188,6 +188,32 @@ FILE_TO_REPORT_STRICT_SQL = _LINES + _OTHER_PARSERS + _values_report("strict")
 
 FILE_TO_REPORT_LENIENT_SQL = _LINES + _OTHER_PARSERS + _values_report("lenient")
 
+_EXACT_MEAN = _half_even("CAST(sum(exact) * 10 AS HUGEINT)", "count(*)")
+TEXT_FILE_REPORTS_SQL = _LINES + _OTHER_PARSERS + f"""
+SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY min(line_no)) AS position,
+       station || ';' || {_double_text('least(min(value), 0.0)')} || ';' || {_tenths_text(_EXACT_MEAN)} || ';'
+       || {_double_text('greatest(max(value), 0.0)')} || ' - ' || count(*) AS report
+FROM lenient GROUP BY file_id, station
+"""
+
+TEXT_STATS_SQL = _LINES + _OTHER_PARSERS + f"""
+SELECT station, least(min(value), 0.0) AS min_value, CAST({_EXACT_MEAN} AS DOUBLE) / 10 AS mean_value,
+       greatest(max(value), 0.0) AS max_value, count(*) AS n
+FROM strict GROUP BY station
+"""
+
+FILE_VALIDITY_SQL = _LINES + """
+SELECT f.file_id, count(p.value) AS n_valid, count(p.line_no) - count(p.value) AS n_rejected
+FROM line_files f LEFT JOIN parsed p USING (file_id) GROUP BY f.file_id
+"""
+
+GATEWAY_MONTHS_SQL = _LINES + f"""
+SELECT CASE GROUPING(month, source) WHEN 0 THEN 'gateway' WHEN 1 THEN 'month' ELSE 'all' END AS level, month, source, station,
+       CAST(min(value) AS DOUBLE) AS min_value, {_MEAN} AS mean_value, CAST(max(value) AS DOUBLE) AS max_value, count(*) AS n
+FROM valid JOIN (SELECT file_id, strftime(arrived_at, '%Y-%m') AS month, source FROM line_files) USING (file_id)
+GROUP BY GROUPING SETS ((month, source, station), (month, station), (station))
+"""
+
 PER_FILE_REPORT_SQL = _LINES + f"""
 SELECT file_id, station || ';' || {_tenths_text('min(tenths)')} || ';'
        || {_tenths_text(_half_even('sum(tenths)', 'count(*)'))} || ';' || {_tenths_text('max(tenths)')} AS report

@@ -11,7 +11,7 @@ aggregation; the quarantine is a second, filter-only pass over the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import measurements as M
@@ -48,6 +48,28 @@ def per_file_report_of(lines: DataFrame) -> DataFrame:
     return S.report_from_tenths(summary, keep=["file_id"])
 
 
+def text_file_report_of(lines: DataFrame) -> DataFrame:
+    """Each file's own report (file_id, position, report) in order of first appearance.
+
+    Every line with a ``;`` counts (the lenient parser), extremes include 0
+    and the count is appended.  Stations are numbered after they are
+    summarised, so a file costs one row per station there, not one per line.
+    """
+    parsed = M.measurements(lines, "lenient").where(F.col("station").isNotNull())
+    summary = S.summarize_values(parsed, ["file_id", "station"], extra=[F.min("line_no").alias("first_line")])
+    in_order = Window.partitionBy("file_id").orderBy("first_line")
+    numbered = summary.withColumn("position", F.row_number().over(in_order).cast("bigint"))
+    return S.report_from_values(numbered, with_count=True, zero_seeded=True, keep=["file_id", "position"])
+
+
+def text_file_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``text_file_report_of`` as one text report per file (``reports/file_id=<id>``), replacing earlier ones."""
+    sinks.write_table(text_file_report_of(lines), f"{out_dir}/numbered")
+    stored = spark.read.parquet(f"{out_dir}/numbered")
+    sinks.write_text_by(stored, f"{out_dir}/reports", "file_id", order_by="position")
+    return stored
+
+
 def _write_and_read(spark: SparkSession, report: DataFrame, out_dir: str) -> DataFrame:
     sinks.write_text_lines(report, f"{out_dir}/report")
     return sinks.read_text_report(spark, f"{out_dir}/report")

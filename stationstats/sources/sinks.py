@@ -54,12 +54,16 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     writer.parquet(path)
 
 
-def write_text_by(df: DataFrame, path: str, by: str, column: str = "report") -> None:
+def write_text_by(df: DataFrame, path: str, by: str, column: str = "report", order_by: str | None = None) -> None:
     """Write ``column`` as text lines into one folder per value of ``by`` (``by=<value>/``).
 
-    As in ``write_table``, each folder is written by one task.
+    As in ``write_table``, each folder is written by one task; its lines are
+    in the order of ``order_by`` when given.
     """
-    out = df.select(by, column).repartition(by)
+    out = df.repartition(by)
+    if order_by:
+        out = out.sortWithinPartitions(by, order_by)
+    out = out.select(by, column)
     out.write.mode("overwrite").option("lineSep", "\n").partitionBy(by).text(path)
 
 

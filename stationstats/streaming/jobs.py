@@ -113,6 +113,47 @@ def read_committed(spark, out_dir: str, table: str = "measurements") -> DataFram
     return rows.join(committed, "batch_id", "left_semi").drop("batch_id")
 
 
+def run_text_stats(lines: DataFrame, out_dir: str, checkpoint: str,
+                   trigger: str | dict = "availableNow") -> StreamingQuery:
+    """Keep station statistics of landed text files current, with extremes that include 0 and counts.
+
+    Values are whole plain numbers (the strict parser).  Each micro-batch is
+    read once: its rejected lines go to ``quarantine/batch_id=<id>``, and its
+    summary is merged with the one published before into a new version below
+    ``summary``, from which the statistics below ``stats`` are published.  A
+    replayed batch starts from the same earlier version, so no file counts
+    twice.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = M.parse_lines(batch, "strict", keep_text=True).persist()
+        parsed.where(F.col("reason").isNotNull()).select("file_path", "reason", "line") \
+            .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        summary = S.summarize_values(parsed.where(F.col("reason").isNull()))
+        if batch_id > 0:
+            summary = S.merge_values(summary.union(sinks.read_published(spark, f"{out_dir}/summary", version=batch_id - 1)))
+        sinks.publish(summary, f"{out_dir}/summary", batch_id)
+        parsed.unpersist()
+        current = sinks.read_published(spark, f"{out_dir}/summary", version=batch_id)
+        sinks.publish(S.stats_from_values(current, zero_seeded=True, keep=["n"]), f"{out_dir}/stats", batch_id)
+    return _start(lines, "append", checkpoint, publish, trigger)
+
+
+def run_file_audit(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint: str,
+                   trigger: str | dict = "availableNow") -> StreamingQuery:
+    """Publish (file_id, n_valid, n_rejected) for every row of ``files`` after each micro-batch.
+
+    Files without lines so far have zeros.
+    """
+    valid = F.col("reason").isNull()
+    counts = M.parse_lines(lines).groupBy("file_id").agg(F.count_if(valid).alias("n_valid"), F.count_if(~valid).alias("n_rejected"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        audit = files.select("file_id").join(batch, "file_id", "left").na.fill(0, ["n_valid", "n_rejected"])
+        sinks.publish(audit, out_dir, batch_id)
+    return _start(counts, "complete", checkpoint, publish, trigger)
+
+
 # ---------------------------------------------------------------- typed readings
 
 def readings_state(readings: DataFrame) -> DataFrame:

@@ -10,13 +10,20 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, normalized
-from stationstats.plans import ingest, lines, readings, reports, summaries, upserts
+from stationstats.plans import ingest, lines, readings, reports, rollups, summaries, upserts
 from stationstats.plans import reference_sql as sql
+from stationstats.sources import tables
 
 WRITERS = {"per_file_summary", "merge_file_summaries", "file_to_report", "file_to_report_with_count",
            "file_to_report_compat", "file_to_report_strict", "file_to_report_lenient", "per_file_report",
            "readings_report", "summary_report", "ingest_tenths", "ingest_strict", "ingest_lenient",
-           "per_batch_summary_readings", "incremental_file_ingest"}
+           "per_batch_summary_readings", "incremental_file_ingest", "text_file_reports"}
+
+
+
+def text_file_reports(spark, base_dir, out_dir):
+    return reports.text_file_reports(spark, tables.reading_lines(spark, base_dir), out_dir)
+
 
 CASES = [
     ("station_stats", lines.station_stats, sql.STATION_STATS_SQL),
@@ -50,6 +57,8 @@ CASES = [
     ("merged_station_stats", summaries.merged_station_stats, sql.MERGED_STATION_STATS_SQL),
     ("mean_half_even", summaries.mean_half_even, sql.MEAN_HALF_EVEN_SQL),
     ("combined_station_stats", summaries.combined_station_stats, sql.COMBINED_STATION_STATS_SQL),
+    ("gateway_month_rollup", rollups.gateway_month_rollup, sql.GATEWAY_MONTHS_SQL),
+    ("text_file_reports", text_file_reports, sql.TEXT_FILE_REPORTS_SQL),
     ("incremental_file_ingest", upserts.incremental_file_ingest, sql.KEY_SUMMARY_LINES_SQL),
 ]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -100,3 +101,28 @@ def test_stream_merge_summaries_equals_batch_merge(spark, sf_dir, scratch):
     got = sinks.read_published(spark, out).collect()
     assert normalized(got) == normalized(PS.merge_summaries_of(stored).collect())
     assert S.STORED_COLUMNS == ("min_value", "max_value", "total", "n")
+
+
+def test_stream_of_text_files_equals_batch(spark, scratch):
+    landing = f"{scratch}/landing"
+    # Made-up files; the second has a byte-order mark on its second line, which belongs to the name.
+    deliveries = [{"a b.txt": "\ufeffA;1.5\nB;2e1\r\njunk"}, {"x/c.txt": "A;2.5\n\ufeffA;3\nB;-0.25;x\n", "x/empty.txt": ""}]
+    found = {}
+    for job, run in (("tenths", J.run_station_stats), ("text", J.run_text_stats)):
+        for k, files in enumerate([*deliveries, {}]):
+            for name, text in files.items():
+                path = Path(landing, job, name)
+                path.parent.mkdir(parents=True, exist_ok=True)
+                path.write_bytes(text.encode())
+            run(ST.text_stream(spark, f"{landing}/{job}"), f"{scratch}/{job}", f"{scratch}/{job}-checkpoint").awaitTermination()
+        found[job] = normalized(sinks.read_published(spark, f"{scratch}/{job}" + "/stats" * (job == "text")).collect())
+    assert found["tenths"] == normalized([("A", 1.5, 2.0, 2.5), ("B", -0.2, -0.2, -0.2)])
+    assert found["text"] == normalized([("A", 0.0, 2.0, 2.5, 2), ("B", -0.25, 9.9, 20.0, 2), ("\ufeffA", 0.0, 3.0, 3.0, 1)])
+    rejected = spark.read.parquet(f"{scratch}/text/quarantine").select("reason", "line").collect()
+    assert [tuple(r) for r in rejected] == [("no_delimiter", "junk")]
+
+
+def test_stream_file_audit_counts_every_file(spark, scratch):
+    files = spark.createDataFrame([(1,), (2,), (3,), (4,)], "file_id long")
+    out = run_twice(spark, scratch, lambda lines, out, checkpoint: J.run_file_audit(lines, files, out, checkpoint))
+    assert normalized(sinks.read_published(spark, out).collect()) == [(1, 3, 1), (2, 2, 1), (3, 3, 0), (4, 0, 0)]
