@@ -59,10 +59,8 @@ def report_lines(lines: DataFrame, parser: str = "tenths", with_count: bool = Fa
     if parser == "tenths":
         summary = PL.tenths_summary_of(lines)
         return S.report_from_tenths(summary, with_count=with_count, zero_seeded=zero_seeded)
-    if with_count or zero_seeded:
-        raise ValueError("--with-count and --zero-seeded need the tenths parser")
-    summary = S.summarize_values(M.measurements(lines, parser)).where(F.col("n") > 0)
-    return S.report_from_values(summary)
+    summary = S.summarize_values(M.measurements(lines, parser)).where(F.col("station").isNotNull())
+    return S.report_from_values(summary, with_count=with_count, zero_seeded=zero_seeded)
 
 
 def parse_args(argv: Sequence[str] | None) -> argparse.Namespace:

@@ -51,3 +51,10 @@ def test_table_input_equals_the_report_job(spark, scratch, small_dir):
     expected = sorted(r.report for r in reports.file_to_report(spark, small_dir, os.path.join(scratch, "job"))
                       .collect())
     assert read_report(spark, out) == expected
+
+
+def test_counts_and_zero_seeded_extremes_with_the_lenient_parser(spark, scratch):
+    out = os.path.join(scratch, "out")
+    cli.main([land(scratch), "--out", out, "--parser", "lenient", "--with-count", "--zero-seeded"], spark)
+    assert read_report(spark, out) == sorted(
+        ["Oslo;-3.2;0.8;4.6 - 3", "Lima;0;19.7;21 - 2", "São Paulo;0;25;25 - 1", "Nuuk;-12.5;-10;0 - 2"])
