@@ -10,21 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.llm.hashing import mixed
-from stationstats.llm.near_duplicates import FACTORS, SHIFTS, Likeness, linked_texts
+from stationstats.llm.near_duplicates import FACTORS, SHIFTS, Likeness, linked_texts, signature_bits
 from stationstats.llm.staging import Staging
 
-#: Shingles are runs of eight UTF-8 bytes, read as one number each.
-SHINGLE_BYTES = 8
-PERCENT = 90
-#: Eight bands of four minima miss a pair of similarity 0.9 once in 5,000 times.
-BANDS, ROWS = 8, 4
-MOST_DIFFERENT_BITS = 12
-#: Bytes of lines sketched at once.
-SKETCHED_BYTES = 1 << 20
+#: Shingles are runs of five UTF-8 bytes, read as one number each.  One changed byte alters five
+#: of them, so it leaves lines of 39 bytes or more linked, and a changed word of five those of 67.
+SHINGLE_BYTES = 5
+PERCENT = 75
+#: 24 bands of four minima miss a pair of similarity 0.75 once in 9,000 times.
+BANDS, ROWS = 24, 4
+#: Of the 96 signature bits, such a pair differs in 12 on average and in more than 28 once in 270,000 times.
+MOST_DIFFERENT_BITS = 28
+#: Bytes of lines sketched at once: few enough for the processor's cache.
+SKETCHED_BYTES = 1 << 17
 
 
 def _windows(text: bytes) -> np.ndarray:
-    return mixed(np.ndarray(len(text) - SHINGLE_BYTES + 1, "<u8", text, strides=(1,)))
+    numbers = np.ndarray(len(text) - SHINGLE_BYTES + 1, "<u8", text + bytes(8 - SHINGLE_BYTES), strides=(1,))
+    return mixed(numbers & np.uint64((1 << 8 * SHINGLE_BYTES) - 1))
 
 
 def character_shingles(line: bytes) -> np.ndarray:
@@ -44,8 +47,10 @@ def signatures(lines: list[bytes]) -> np.ndarray:
     over = (ends[:-1, None] - np.arange(SHINGLE_BYTES - 1, 0, -1)).ravel()
     starts = np.concatenate([[0], ends[:-1]])
     found = np.empty((BANDS * ROWS, len(lines)), np.uint32)
+    values = np.empty_like(high)
     for k in range(len(found)):
-        values = FACTORS[k] * high + SHIFTS[k]
+        np.multiply(high, FACTORS[k], out=values)
+        values += SHIFTS[k]
         values[over] = 0xFFFFFFFF
         found[k] = np.minimum.reduceat(values, starts)
     return np.ascontiguousarray(found.T)
@@ -61,19 +66,19 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = np.full(rows.shape[:2], np.arange(BANDS), np.uint64)
         for k in range(ROWS):
             bands = mixed(bands + rows[:, :, k])
-        bits = np.packbits((least & np.uint32(1)).astype(np.uint8), axis=1).view(np.uint32).ravel().astype(np.int64)
+        bits = signature_bits(least)
         offsets = pa.array(np.arange(len(lines) + 1, dtype=np.int32) * BANDS)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(x) for x in lines], pa.int64()),
-             pa.ListArray.from_arrays(offsets, pa.array(bands.ravel().view(np.int64))), pa.array(bits), pa.array(np.zeros_like(bits))],
+             pa.ListArray.from_arrays(offsets, pa.array(bands.ravel().view(np.int64))), pa.array(bits[:, 0]), pa.array(bits[:, 1])],
             ["doc_id", "n_shingles", "bands", "bits0", "bits1"])
 
 
 def without_repeated_lines(docs: DataFrame, staging: Staging) -> DataFrame:
     """Keep one line of each group of equal or nearly equal lines in the corpus.
 
-    Lines end at a line feed.  Lines are linked when they share nine tenths
-    of their character shingles; of all lines that reach each other, the one
+    Lines end at a line feed.  Lines are linked when they share three quarters
+    of the runs of five bytes that either has; of all lines that reach each other, the one
     in the document of smallest doc_id, and there the first, stays.  Lines of
     white space only always stay.  Returns one row per distinct doc_id with
     a text: doc_id, n_lines, n_kept and text, the kept lines joined by line

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationstats.llm.components import connected_components
 from stationstats.llm.groups import in_block_pairs, whole_units
-from stationstats.llm.hashing import SPACED_WORDS, shingles, texts, word_hashes
+from stationstats.llm.hashing import SPACED_WORDS, mixed, shingles, texts, word_hashes
 from stationstats.llm.staging import Staging
 
 SHINGLE_WORDS = 5
@@ -62,6 +62,17 @@ def minima(values: np.ndarray) -> np.ndarray:
     return least
 
 
+def signature_bits(least: np.ndarray) -> np.ndarray:
+    """One bit of each minimum, up to 128 for each row, packed into two 64-bit numbers.
+
+    The minima are mixed first: the lowest bit of a * x + b depends on the
+    lowest bit of x alone, so that the bits of a small set would all agree
+    or differ together.
+    """
+    bits = (mixed(least.astype(np.uint64)) & np.uint64(1)).astype(np.uint8)
+    return np.packbits(np.pad(bits, ((0, 0), (0, 128 - bits.shape[1]))), axis=1).view(np.int64)
+
+
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, hashes, bands, bits = [], [], [], []

@@ -142,6 +142,17 @@ def test_lines_keep_the_first_of_each_group(spark):
     assert {r.doc_id: r.text for r in found} == {1: f"{line}\n\nshort", 2: "other\n", 3: "shore", 5: ""}
 
 
+def test_lines_with_one_edit_in_the_middle_are_linked(spark):
+    rng = random.Random(8)
+    # Made-up lines of 60 to 100 bytes, each with a copy in which one character or one short word differs.
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz     ", k=n)) for n in range(60, 101) for _ in range(5)]
+    digits = [f"{x[:len(x) // 2]}7{x[len(x) // 2 + 1:]}" for x in lines]
+    words = [f"{x[:len(x) // 2]}May{x[len(x) // 2 + 3:]}" for x in lines]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(digits)), (3, "\n".join(words))], "doc_id long, text string")
+    found = without_repeated_lines(docs, Staging(spark, "t")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "\n".join(lines), 2: "", 3: ""}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
