@@ -22,7 +22,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: 32 bands of 4 minima miss a pair of similarity 0.75 once in 200,000 times.
 BANDS, ROWS = 32, 4
-#: Of the 128 lowest bits, near-duplicates differ in 16 on average and in more than 36 less than once in a million.
+#: Of the 128 signature bits, near-duplicates differ in 16 on average and in more than 36 less than once in a million times.
 MOST_DIFFERENT_BITS = 36
 BUCKET_BLOCK = 4096
 #: Shingles per block of a candidate cluster: 32 MB in memory.
@@ -83,7 +83,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes.append(xxhash.xxh3_128_digest(found.tobytes()))
             rows = least.reshape(BANDS, ROWS).astype(np.uint64)
             bands.append((rows * BAND_FACTORS[:, 1:]).sum(axis=1) + BAND_FACTORS[:, 0])
-            bits.append(np.packbits((least & np.uint32(1)).astype(np.uint8)).view(np.int64))
+            bits.append(signature_bits(least[None])[0])
         packed = np.array(bits, np.int64).reshape(-1, 2)
         flat = np.concatenate([*bands, np.empty(0, np.uint64)]).view(np.int64)
         offsets = np.arange(len(sizes) + 1, dtype=np.int32) * BANDS

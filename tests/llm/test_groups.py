@@ -72,6 +72,15 @@ def test_near_duplicates_equal_all_pairs(spark, corpus):
     assert len(links) > 10 and len(found) == len(rows)
 
 
+def test_short_near_duplicates_are_all_linked(spark):
+    # Made-up pairs of 7 and 8 words that share 3 of their 4 runs of five words.
+    pairs = [[f"w{k}x{j}" for j in range(8)] for k in range(5_000)]
+    rows = [(2 * k + extra, " ".join(words[:7 + extra])) for k, words in enumerate(pairs) for extra in (0, 1)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), Staging(spark, "t")).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+    assert len(found) == len(rows)
+
+
 def test_blocks_of_a_large_group_find_the_same_links(spark, corpus, monkeypatch):
     _, docs = corpus
     whole = near_duplicates.near_duplicate_groups(docs, Staging(spark, "t")).collect()
