@@ -66,4 +66,4 @@ def commit(spark: SparkSession, root: str, version: int, applied_ids: DataFrame)
     ids = applied_ids.select(F.col("applied_id").cast("bigint"))
     # The null row keeps the record non-empty; readers skip null ids.
     record = ids.unionByName(spark.range(1).select(F.lit(None).cast("bigint").alias("applied_id")))
-    record.coalesce(1).write.mode("overwrite").parquet(f"{log_path(root)}/version={version}")
+    record.write.mode("overwrite").parquet(f"{log_path(root)}/version={version}")

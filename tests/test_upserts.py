@@ -28,6 +28,13 @@ def test_batch_upsert_equals_merge_and_reapplying_changes_nothing(spark, small_d
     assert applied.count() == applied.select("applied_id").distinct().count()
 
 
+def test_a_commit_record_is_written_in_parts(spark, scratch):
+    V.commit(spark, scratch, 0, spark.range(0, 1000, 1, 4).withColumnRenamed("id", "applied_id"))
+    log = V.read_log(spark, scratch).where(F.col("applied_id").isNotNull())
+    assert sorted(r.applied_id for r in log.collect()) == list(range(1000))
+    assert len(log.inputFiles()) >= 4 and V.latest_version(spark, scratch) == 0
+
+
 def test_incremental_ingest_over_several_runs_equals_full_recomputation(spark, small_dir, scratch):
     lines, files = T.reading_lines(spark, small_dir), T.line_files(spark, small_dir)
     want = normalized(PL.key_summary_of(lines).collect())
