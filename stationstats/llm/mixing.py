@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +16,6 @@ BUCKETS = 4096
 #: Labelled documents that the classifier learns from, at most.
 TRAINING_ROWS = 5_000
 MOST_STEPS = 60
-#: The rates are written after so many steps, so that their expression stays short.
-STEPS_PER_TABLE = 8
 TOLERANCE = 1e-4
 
 
@@ -83,8 +82,9 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, staging: Staging, weights
 
     A classifier learned from ``labelled`` gives each document's chances of
     belonging to each domain.  Rates of at least ``least`` (0 or more) are
-    found by projected gradient steps on the least squares between the
-    domains' expected word totals and their targets.  ``weights`` are the
+    found whose word totals by domain meet their targets and that differ
+    least from even rates; where targets can't be met, or not within
+    MOST_STEPS steps, a warning names the shares reached.  ``weights`` are the
     target shares by domain; by default small domains are raised moderately.
     The corpus keeps its size, or grows as far as ``least`` requires.
 
@@ -107,22 +107,25 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, staging: Staging, weights
     growth = max(1.0, *(least * totals[shares > 0] / np.maximum(shares[shares > 0] * totals.sum(), 1e-9)))
     targets = np.maximum(shares * totals.sum() * growth, 1e-9)
     scale = np.maximum(targets, targets.max() * 1e-3)
-    step = 1 / max(np.linalg.eigvalsh(inner / np.sqrt(np.outer(scale, scale)))[-1], 1e-12)
-
-    rate = F.lit(max(1.0, least))
-    reached = totals * max(1.0, least)
-    for done in range(1, MOST_STEPS + 1):
-        gaps = (reached - targets) / scale
-        if np.abs(gaps).max() < TOLERANCE:
+    # A step through the inverse closes the gaps of small and large domains alike, at once if no rate is held at the least.
+    inverse = np.linalg.pinv(inner, rcond=1e-12, hermitian=True)
+
+    even = max(1.0, least)
+    raised = np.zeros(len(chances))
+    rate = F.lit(even)
+    reached = totals * even
+    for _ in range(MOST_STEPS):
+        if np.abs((reached - targets) / scale).max() < TOLERANCE:
             break
-        move = sum((p * float(step * gap) for p, gap in zip(chances, gaps, strict=True)), F.lit(0.0))
-        rate = F.greatest(F.lit(float(least)), rate - move)
-        if done % STEPS_PER_TABLE == 0:
-            table = staging.keep(table.withColumn("rate", rate))
-            rate = F.col("rate")
+        raised += inverse @ (targets - reached)
+        rate = F.greatest(F.lit(float(least)), sum((p * float(r) for p, r in zip(chances, raised, strict=True)), F.lit(even)))
         before, reached = reached, sums(*(p * rate for p in chances))
-        if np.abs(reached - before).max() < TOLERANCE * targets.max() / 100:
+        if np.abs(reached - before).max() < TOLERANCE * scale.min() / 100:
             break
+    if np.abs((reached - targets) / scale).max() >= TOLERANCE:
+        missed = (f"{name} {got:.4g} instead of {aim:.4g}" for name, got, aim in
+                  zip(domains.names, reached / max(reached.sum(), 1e-9), targets / targets.sum(), strict=True))
+        warnings.warn(f"Shares by domain miss their targets: {', '.join(missed)}", stacklevel=2)
     names = F.array(*map(F.lit, domains.names))
     likeliest = F.get(names, (F.array_position(F.array(*chances), F.greatest(*chances) if len(chances) > 1 else chances[0]) - 1).cast("int"))
     return table.select("doc_id", "tokens", likeliest.alias("domain"), F.map_from_arrays(names, F.array(*chances)).alias("chances"), rate.alias("rate"))

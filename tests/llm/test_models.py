@@ -80,6 +80,17 @@ def test_mixing_reaches_targets(spark):
     assert len(counts) == 402 and whole.columns == docs.columns and counts[0] >= 3
 
 
+def test_mixing_raises_a_rare_domain_far_and_reports_missed_targets(spark):
+    rows = [(k, " ".join(RNG.choices(["un", "deux", "trois"] if k % 100 == 0 else ["one", "two", "three"], k=30))) for k in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = spark.createDataFrame([(k, "fr" if k % 100 == 0 else "en") for k in range(1000)], "doc_id long, domain string")
+    rates = mixing_rates(docs, labelled, Staging(spark, "t"), {"fr": 0.5, "en": 0.5}).collect()
+    totals = {d: sum(r.tokens * r.rate * r.chances[d] for r in rates) for d in ("fr", "en")}
+    assert totals["fr"] == pytest.approx(totals["en"], rel=0.001)
+    with pytest.warns(UserWarning, match="miss their targets"):
+        mixing_rates(docs, labelled, Staging(spark, "t"), {"fr": 1.0, "en": 0.0}, least=1.0)
+
+
 def test_shards_are_even_and_gapless(spark):
     docs = spark.createDataFrame([(k, "a") for k in range(203)] + [(None, "b")] * 40 + [(7, "c")] * 60, "doc_id long, shard string")
     found = sharded(docs, 8, Staging(spark, "t")).collect()
