@@ -26,17 +26,28 @@ TRAINING_TEXTS = 2_000
 RANDOM_STRINGS = 4_000
 #: Least log-likelihood ratio per character of a secret.
 LEAST_RATIO = 1.0
+#: Character pairs in a stretch that is judged by itself: those of the shortest candidate.
+STRETCH = 19
 
 
-def _steps(value: Column, start: Column, step) -> Column:
-    """Fold ``step(done, previous state, state)`` over the characters of ``value``."""
-    first = F.struct(F.lit(None).cast("int").alias("state"), start.alias("done"))
+def _best_ratio(value: Column, table: Column) -> Column:
+    """Log-likelihood ratio per character of the whole value or of its best stretch, whichever is higher.
 
-    def next_character(at: Column, character: Column) -> Column:
-        state = F.position(character, F.lit(ALPHABET))
-        return F.struct(state.alias("state"), F.when(at.state.isNull(), at.done).otherwise(step(at.done, at.state, state)).alias("done"))
+    A key at the end of a long path or name is so judged apart from the
+    ordinary characters before it.  One pass keeps the sum of the last STRETCH pairs.
+    """
+    states = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.position(c, F.lit(ALPHABET)))
+    ratios = F.zip_with(states, F.slice(states, 2, F.length(value)), lambda one, two: F.coalesce(F.get(table, one * STATES + two), F.lit(0.0)))
+    left = F.concat(F.array_repeat(F.lit(0.0), STRETCH), ratios)
+    steps = F.slice(F.arrays_zip(ratios.alias("new"), left.alias("old")), 1, F.length(value) - 1)
+    start = F.struct(F.lit(0).alias("n"), F.lit(0.0).alias("all"), F.lit(0.0).alias("last"), F.lit(float("-inf")).alias("best"))
+
+    def next_pair(at: Column, pair: Column) -> Column:
+        last = at["last"] + pair["new"] - pair["old"]
+        return F.struct((at["n"] + 1).alias("n"), (at["all"] + pair["new"]).alias("all"), last.alias("last"),
+                        F.when(at["n"] + 1 >= STRETCH, F.greatest(at["best"], last)).otherwise(at["best"]).alias("best"))
 
-    return F.aggregate(F.filter(F.split(value, ""), lambda c: c != ""), first, next_character, lambda at: at.done)
+    return F.aggregate(steps, start, next_pair, lambda at: F.greatest(at["all"] / at["n"], at["best"] / STRETCH))
 
 
 def learn_log_ratios(samples: DataFrame) -> list[float]:
@@ -89,7 +100,8 @@ def secret_spans(docs: DataFrame, log_ratios: list[float], staging: Staging) ->
     kind.  Kinds 0 to 2 are assignments of a value of six characters or more
     to a name such as "token", access key ids, and runs of 24 or more
     hexadecimal digits.  Kind 3 are other long strings, apart from those
-    spans, that the random model finds likelier than the ordinary one.  Null
+    spans, that the random model finds likelier than the ordinary one, as a
+    whole or in a stretch of 20 characters.  Null
     and empty texts have no spans.  Other columns are ignored.
 
     Only matches leave the scan, and only texts that have some are shuffled.
@@ -106,7 +118,7 @@ def secret_spans(docs: DataFrame, log_ratios: list[float], staging: Staging) ->
              .where((F.col("kind") != KINDS.index("assign")) | (F.length("value") >= ASSIGN_LEAST)))
 
     table = F.split(F.lit(",".join(map(repr, log_ratios))), ",").cast("array<double>")
-    ratio = _steps(F.col("value"), F.lit(0.0), lambda done, one, two: done + F.get(table, one * STATES + two)) / (F.length("value") - 1)
+    ratio = _best_ratio(F.col("value"), table)
     by_start = Window.partitionBy("row").orderBy("start")
     fixed = F.col("kind") < KINDS.index("random")
     passed = F.max(F.when(fixed, F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, 0))

@@ -47,6 +47,17 @@ def test_secrets(spark):
     assert found[4] == found[5] == []
 
 
+def test_secrets_behind_long_paths_and_names(spark):
+    # Keys made up for this test.
+    keys = ["c3f1Zk29aPq0xYvB7Lm4Qe8R", "9233A8ECF7C5B09FE5949719B6B82BC439E9329B"]
+    path = "/".join(WORDS[:40])
+    texts = [f"{path}/{keys[0]}", f"{path}={keys[1]}", f"{keys[0]}/{path}", path, "-".join(WORDS[40:80])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learned = learn_log_ratios(labelled_strings(spark.createDataFrame([(prose(2000),)], "text string")))
+    found = {r.doc_id: [(KINDS[s.kind], s.start, s.end) for s in r.spans] for r in secret_spans(docs, learned, Staging(spark, "t")).collect()}
+    assert found == {k: [("random", 0, len(texts[k]))] if k < 3 else [] for k in range(5)}
+
+
 def test_token_counts_equal_all_segmentations(spark):
     scores = {piece: -1.0 - len(piece) % 3 - k / 7 for k, piece in enumerate(["▁", "▁a", "a", "b", "ab", "ba", "▁ab", "bab", "aab"])}
     counter = Counter(scores)
