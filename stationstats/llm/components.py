@@ -44,7 +44,8 @@ def connected_components(edges: DataFrame, staging: Staging) -> DataFrame:
     edges = staging.keep(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = _state(edges)
     while before[0]:
-        edges = staging.keep(_small_star(_large_star(edges).distinct()).distinct())
+        edges, old = staging.keep(_small_star(_large_star(edges).distinct()).distinct()), edges
+        staging.drop(old)
         after = _state(edges)
         if after == before:
             break

@@ -7,7 +7,7 @@ every pair of rows still meets once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,53 @@ def in_block_pairs(rows: DataFrame, group: str, row_id: str, blocks: Column, *or
     return dealt.repartition("unit").sortWithinPartitions("unit", *order)
 
 
+def _in_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key, those whose key has other rows too.  Only one row is held between batches."""
+    last, last_given = None, True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, ids = batch.column("key").to_numpy(), batch.column("id")
+        goes_on = last is not None and last.column("key")[0].as_py() == keys[0]
+        starts = np.append(not goes_on, np.diff(keys) != 0)
+        given = ~starts
+        given[:-1] |= ~starts[1:]
+        at = np.maximum.accumulate(np.where(starts, np.arange(len(keys)), -1))
+        firsts = ids.take(pa.array(np.maximum(at, 0)))
+        if goes_on:
+            if not last_given:
+                yield last
+            same = int((at < 0).sum())
+            firsts = pa.concat_arrays([last.column("first").take(pa.array(np.zeros(same, int))), firsts.slice(same)])
+        found = pa.RecordBatch.from_arrays([batch.column("key"), firsts, ids], ["key", "first", "id"])
+        yield found.filter(pa.array(given))
+        last, last_given = found.slice(len(keys) - 1), bool(given[-1])
+
+
+def rows_of_shared_keys(rows: DataFrame) -> DataFrame:
+    """Those of ``rows`` (key: long, id) whose key has more than one row: key, first (its smallest id) and id.
+
+    The rows move once and are streamed in order, so neither their number nor
+    a very common key is a burden to memory.
+    """
+    kind = rows.schema["id"].dataType.simpleString()
+    return (rows.select("key", "id").repartition("key").sortWithinPartitions("key", "id")
+            .mapInArrow(_in_shared, f"key long, first {kind}, id {kind}"))
+
+
+def joining_links(n: int, partners: Callable[[int], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that join up the rows 0 to n - 1 where ``partners(i)`` gives the rows similar to i."""
+    label = np.arange(n)
+    for i in range(n):
+        found = partners(i)
+        for other in np.unique(label[found]):
+            if other != label[i]:
+                yield i, int(found[label[found] == other][0])
+                label[label == other] = label[i]
+        if n > 2 and (label == label[0]).all():
+            return
+
+
 def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Join up sorted batches so that every unit is whole; with each table, where its units start (and its end)."""
     held: list[pa.RecordBatch] = []

@@ -13,11 +13,14 @@ from stationstats.llm.exact_duplicates import exact_duplicate_groups
 from stationstats.llm.line_duplicates import without_repeated_lines
 from stationstats.llm.mixing import mixing_rates
 from stationstats.llm.near_duplicates import near_duplicate_groups
+from stationstats.llm.parity_join import similar_document_groups
 from stationstats.llm.quality import learn_quality, with_quality
 from stationstats.llm.repeated_text import without_repeated_text
 from stationstats.llm.sharding import sharded
 from stationstats.llm.staging import Staging
 from stationstats.llm.token_counts import unigram_scores, with_token_counts
+from stationstats.llm.vector_codes import vector_codes
+from stationstats.llm.whitening import whitened_vectors
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,3 +96,29 @@ def repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return (without_repeated_text(documents(spark, base_dir), Staging(spark, "repeated-text"))
             .select("doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
                     F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of documents that share four fifths of their word runs, for each document."""
+    return similar_document_groups(documents(spark, base_dir), Staging(spark, "similar-documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each embedding along the eight leading components, scaled to variance one: one row per vector and component."""
+    found = whitened_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"), Staging(spark, "whitening"))
+    explained = F.element_at(F.array(*map(F.lit, found.explained)), F.col("component")) if found.explained else F.lit(None).cast("double")
+    return (found.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .withColumn("component", F.col("place") + 1)
+            .select("vec_id", "component", F.lit(found.n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"),
+                    F.lit(found.identity_error).alias("identity_error")))
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each embedding as 16 codebook numbers, with its error and the error of all embeddings of its label."""
+    staging = Staging(spark, "embedding-codes")
+    found = vector_codes(spark.read.parquet(f"{base_dir}/embeddings.parquet"), staging)
+    rows = staging.keep(found.rows)
+    labels = rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    entries = ",".join(map(str, found.codebooks.ravel().tolist()))
+    return (rows.join(labels, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.sha2(F.lit(entries), 256).alias("codebooks_sha256")))

@@ -21,10 +21,20 @@ class Staging:
         self.spark = spark
         self.root = f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
         self.tables = 0
+        self.paths: list[tuple[DataFrame, str]] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as Parquet and return the written table."""
         self.tables += 1
         path = f"{self.root}/{self.tables}"
         df.write.option("compression", "zstd").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.paths.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that ``keep`` has returned, once nothing is going to read them any more."""
+        for path in [path for table, path in self.paths if any(table is x for x in tables)]:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.paths = [(table, path) for table, path in self.paths if not any(table is x for x in tables)]
