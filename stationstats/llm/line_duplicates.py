@@ -85,18 +85,22 @@ def without_repeated_lines(docs: DataFrame, staging: Staging) -> DataFrame:
     feeds.  Rows without doc_id or text are left out; lines of rows that share a
     doc_id are taken together.  Other columns are ignored.
     """
-    lines = (docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .select(F.struct("doc_id", "line").alias("doc_id"), "text", F.unhex(F.md5("text")).alias("hash")))
+    lines = docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     wordy = lines.where(r"text rlike '[^\\x20\\x09-\\x0D]'")
-    firsts = staging.keep(wordy.groupBy("hash").agg(F.min("doc_id").alias("doc_id")))
-    distinct = wordy.join(firsts.select("doc_id"), "doc_id", "left_semi").select("doc_id", "text")
-    key = distinct.schema["doc_id"].dataType.simpleString()
-    sketches = staging.keep(distinct.mapInArrow(_sketched, f"doc_id {key}, n_shingles long, bands array<long>, bits0 long, bits1 long"))
-    groups = linked_texts(sketches, distinct, LINES_ALIKE, staging)
-
-    stays = firsts.join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_anti").select(F.col("doc_id").alias("first"))
-    kept = lines.join(stays, F.col("doc_id") == F.col("first"), "left")
+    # The first of equal lines, with a number that stands for it until the end.
+    firsts = wordy.groupBy(F.unhex(F.md5("text")).alias("hash")).agg(F.min(F.struct("doc_id", "line", "text")).alias("first"))
+    firsts = staging.keep(firsts.select(F.monotonically_increasing_id().alias("row"), F.struct("first.doc_id", "first.line").alias("place"), "first.text"))
+    distinct = firsts.select(F.col("row").alias("doc_id"), "text")
+    sketches = staging.keep(distinct.mapInArrow(_sketched, "doc_id long, n_shingles long, bands array<long>, bits0 long, bits1 long"))
+    groups = linked_texts(sketches, distinct, LINES_ALIKE, staging).toDF("row", "component")
+    staging.drop(sketches)
+
+    groups = groups.union(groups.select("component", "component").distinct()).join(firsts.select("row", "place"), "row")
+    lowest = groups.groupBy("component").agg(F.min("place").alias("lowest"))
+    later = groups.join(lowest, "component").where("place <> lowest").select("row")
+    stays = firsts.join(later, "row", "left_anti").select(F.col("place").alias("first"))
+    kept = lines.join(stays, (F.col("doc_id") == F.col("first.doc_id")) & (F.col("line") == F.col("first.line")), "left")
     kept = kept.withColumn("kept", F.col("first").isNotNull() | ~F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    found = F.sort_array(F.collect_list(F.when(F.col("kept"), F.struct("doc_id.line", "text"))))
-    return (kept.groupBy("doc_id.doc_id").agg(F.count("*").alias("n_lines"), found.alias("lines"))
+    found = F.sort_array(F.collect_list(F.when(F.col("kept"), F.struct("line", "text"))))
+    return (kept.groupBy("doc_id").agg(F.count("*").alias("n_lines"), found.alias("lines"))
             .select("doc_id", "n_lines", F.size("lines").cast("long").alias("n_kept"), F.array_join("lines.text", "\n").alias("text")))
