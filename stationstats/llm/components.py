@@ -51,3 +51,16 @@ def connected_components(edges: DataFrame, staging: Staging) -> DataFrame:
             break
         before = after
     return edges.toDF("node", "component")
+
+
+def groups_apart(shared: DataFrame, joined: DataFrame) -> DataFrame:
+    """Which groups still need comparing once their members have been compared with the first: a column key.
+
+    ``shared`` has the members of groups (key, id) and ``joined`` the
+    components (node, component) found so far.  Groups of two are settled, as
+    are those inside one component; of groups with the same members, one is returned.
+    """
+    placed = shared.join(joined, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    groups = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.bit_xor(F.xxhash64("id")).alias("members"))
+    return groups.where("n > 2 and low <> high").groupBy("members", "n").agg(F.min("key").alias("key")).select("key")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationstats.llm.components import connected_components, groups_apart
+from stationstats.llm.groups import in_block_pairs, joining_links, rows_of_shared_keys, whole_units
 from stationstats.llm.hashing import mixed
-from stationstats.llm.near_duplicates import FACTORS, SHIFTS, Likeness, linked_texts, signature_bits
+from stationstats.llm.near_duplicates import FACTORS, SHIFTS, signature_bits, similar_sets
 from stationstats.llm.staging import Staging
 
 #: Shingles are runs of five UTF-8 bytes, read as one number each.  One changed byte alters five
@@ -23,6 +25,9 @@ BANDS, ROWS = 24, 4
 MOST_DIFFERENT_BITS = 28
 #: Bytes of lines sketched at once: few enough for the processor's cache.
 SKETCHED_BYTES = 1 << 17
+#: Lines, and bytes of lines, per block of a group: each is at most some 32 MB in memory.
+GROUP_BLOCK, CLUSTER_BLOCK = 4096, 4 << 20
+BLANKS = b" \t\n\v\f\r"
 
 
 def _windows(text: bytes) -> np.ndarray:
@@ -35,9 +40,6 @@ def character_shingles(line: bytes) -> np.ndarray:
     return np.unique(_windows(line.ljust(SHINGLE_BYTES, b"\0")))
 
 
-LINES_ALIKE = Likeness(character_shingles, PERCENT, MOST_DIFFERENT_BITS)
-
-
 def signatures(lines: list[bytes]) -> np.ndarray:
     """The least value of each hash function over each line's shingles, for many lines at once."""
     lines = [line.ljust(SHINGLE_BYTES, b"\0") for line in lines]
@@ -57,21 +59,85 @@ def signatures(lines: list[bytes]) -> np.ndarray:
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per line: a 32-bit key for each band, and the signature bits."""
     for batch in batches:
         lines = batch.column("text").cast(pa.binary()).to_pylist()
         cuts = np.searchsorted(np.cumsum([len(x) for x in lines]), np.arange(0, sum(map(len, lines)) + SKETCHED_BYTES, SKETCHED_BYTES), "right")
         cuts = np.unique(np.concatenate([[0], cuts, [len(lines)]]))
         least = np.concatenate([signatures(lines[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)] or [np.empty((0, BANDS * ROWS), np.uint32)])
         rows = least.reshape(-1, BANDS, ROWS).astype(np.uint64)
-        bands = np.full(rows.shape[:2], np.arange(BANDS), np.uint64)
+        bands = np.zeros(rows.shape[:2], np.uint64)
         for k in range(ROWS):
             bands = mixed(bands + rows[:, :, k])
         bits = signature_bits(least)
         offsets = pa.array(np.arange(len(lines) + 1, dtype=np.int32) * BANDS)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(x) for x in lines], pa.int64()),
-             pa.ListArray.from_arrays(offsets, pa.array(bands.ravel().view(np.int64))), pa.array(bits[:, 0]), pa.array(bits[:, 1])],
-            ["doc_id", "n_shingles", "bands", "bits0", "bits1"])
+            [batch.column("row"), pa.ListArray.from_arrays(offsets, pa.array((bands >> np.uint64(32)).astype(np.uint32).ravel().view(np.int32))),
+             pa.array(bits[:, 0]), pa.array(bits[:, 1])], ["row", "bands", "bits0", "bits1"])
+
+
+def _alike_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table, starts in whole_units(batches):
+        bits = np.stack([table.column(c).to_numpy() for c in ("bits0", "bits1")], axis=1).view(np.uint64)
+        yield from _links(table, starts, lambda start, end: joining_links(end - start, lambda i: np.nonzero(
+            np.bitwise_count(bits[start:end] ^ bits[start + i]).sum(axis=1) <= MOST_DIFFERENT_BITS)[0]))
+
+
+def _similar_in_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table, starts in whole_units(batches):
+        lines = table.column("text").cast(pa.binary())
+        yield from _links(table, starts, lambda start, end: similar_sets(
+            [character_shingles(line) for line in lines.slice(start, end - start).to_pylist()], PERCENT))
+
+
+def _links(table: pa.Table, starts: np.ndarray, within: Callable[[int, int], Iterable[tuple[int, int]]]) -> Iterator[pa.RecordBatch]:
+    """The rows of each unit that ``within`` links, by number."""
+    ends = [(start + i, start + j) for start, end in zip(starts[:-1], starts[1:], strict=True) for i, j in within(start, end)]
+    ends = table.column("row").to_numpy()[np.array(ends, np.int64).reshape(-1, 2)]
+    yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+
+def similar_lines(lines: DataFrame, staging: Staging) -> DataFrame:
+    """Components (node, component) of nearly equal lines, given as distinct texts with a number each: row and text.
+
+    Lines that share a band of minima form a group.  Each is compared with the
+    first of its group by signature bits; groups that this doesn't join up
+    are compared in full.  Clusters of lines that may be similar are then
+    compared by their whole sets, in blocks.
+    """
+    sketches = staging.keep(lines.mapInArrow(_sketched, "row long, bands array<int>, bits0 long, bits1 long"))
+    keys = sketches.select(F.posexplode("bands").alias("band", "key"), F.col("row").alias("id"))
+    shared = staging.keep(rows_of_shared_keys(keys.select((F.shiftleft(F.col("band").cast("long"), 32) + F.col("key")).alias("key"), "id")))
+    bits = sketches.select("row", "bits0", "bits1")
+    pairs = shared.where("first <> id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    pairs = pairs.join(bits.toDF("a", "a0", "a1"), "a").join(bits.toDF("b", "b0", "b1"), "b")
+    alike = staging.keep(pairs.where(f"bit_count(a0 ^ b0) + bit_count(a1 ^ b1) <= {MOST_DIFFERENT_BITS}").select("a", "b"))
+
+    apart = groups_apart(shared, connected_components(alike, staging))
+    rows = staging.keep(shared.join(apart, "key").select("key", F.col("id").alias("row")).join(bits, "row"))
+    blocks = rows.groupBy("key").agg(F.ceil(F.count("*") / GROUP_BLOCK).alias("blocks"))
+    dealt = in_block_pairs(rows.join(blocks, "key"), "key", "row", F.col("blocks")).select("unit", "row", "bits0", "bits1")
+    clusters = connected_components(alike.union(dealt.mapInArrow(_alike_in_groups, "a long, b long")), staging).toDF("row", "cluster")
+    staging.drop(sketches, shared, alike, rows)
+
+    clusters = clusters.union(clusters.select("cluster", "cluster").distinct())
+    texts = lines.join(clusters, "row")
+    blocks = texts.groupBy("cluster").agg(F.ceil(F.sum(F.octet_length("text")) / CLUSTER_BLOCK).alias("blocks"))
+    dealt = in_block_pairs(texts.join(blocks, "cluster"), "cluster", "row", F.col("blocks")).select("unit", "row", "text")
+    return connected_components(dealt.mapInArrow(_similar_in_clusters, "a long, b long"), staging)
+
+
+def _with_kept_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        n_lines, n_kept, texts = [], [], []
+        for text, numbers in zip(batch.column("text").cast(pa.large_binary()), batch.column("stay"), strict=True):
+            lines, stay = text.as_py().split(b"\n"), set(numbers.as_py() or [])
+            kept = [line for k, line in enumerate(lines) if k in stay or not line.strip(BLANKS)]
+            n_lines.append(len(lines))
+            n_kept.append(len(kept))
+            texts.append(b"\n".join(kept))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_lines, pa.int64()), pa.array(n_kept, pa.int64()),
+                                          pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "n_lines", "n_kept", "text"])
 
 
 def without_repeated_lines(docs: DataFrame, staging: Staging) -> DataFrame:
@@ -80,27 +146,22 @@ def without_repeated_lines(docs: DataFrame, staging: Staging) -> DataFrame:
     Lines end at a line feed.  Lines are linked when they share three quarters
     of the runs of five bytes that either has; of all lines that reach each other, the one
     in the document of smallest doc_id, and there the first, stays.  Lines of
-    white space only always stay.  Returns one row per distinct doc_id with
-    a text: doc_id, n_lines, n_kept and text, the kept lines joined by line
-    feeds.  Rows without doc_id or text are left out; lines of rows that share a
-    doc_id are taken together.  Other columns are ignored.
+    white space only always stay.  Returns one row per row of ``docs`` with a
+    doc_id and a text: doc_id, n_lines, n_kept and text, the kept lines joined
+    by line feeds.  Other rows are left out; rows that share a doc_id keep
+    lines at the same places.  Other columns are ignored.
     """
-    lines = docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     wordy = lines.where(r"text rlike '[^\\x20\\x09-\\x0D]'")
     # The first of equal lines, with a number that stands for it until the end.
     firsts = wordy.groupBy(F.unhex(F.md5("text")).alias("hash")).agg(F.min(F.struct("doc_id", "line", "text")).alias("first"))
     firsts = staging.keep(firsts.select(F.monotonically_increasing_id().alias("row"), F.struct("first.doc_id", "first.line").alias("place"), "first.text"))
-    distinct = firsts.select(F.col("row").alias("doc_id"), "text")
-    sketches = staging.keep(distinct.mapInArrow(_sketched, "doc_id long, n_shingles long, bands array<long>, bits0 long, bits1 long"))
-    groups = linked_texts(sketches, distinct, LINES_ALIKE, staging).toDF("row", "component")
-    staging.drop(sketches)
+    groups = similar_lines(firsts.select("row", "text"), staging).toDF("row", "component")
 
     groups = groups.union(groups.select("component", "component").distinct()).join(firsts.select("row", "place"), "row")
     lowest = groups.groupBy("component").agg(F.min("place").alias("lowest"))
     later = groups.join(lowest, "component").where("place <> lowest").select("row")
-    stays = firsts.join(later, "row", "left_anti").select(F.col("place").alias("first"))
-    kept = lines.join(stays, (F.col("doc_id") == F.col("first.doc_id")) & (F.col("line") == F.col("first.line")), "left")
-    kept = kept.withColumn("kept", F.col("first").isNotNull() | ~F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    found = F.sort_array(F.collect_list(F.when(F.col("kept"), F.struct("line", "text"))))
-    return (kept.groupBy("doc_id").agg(F.count("*").alias("n_lines"), found.alias("lines"))
-            .select("doc_id", "n_lines", F.size("lines").cast("long").alias("n_kept"), F.array_join("lines.text", "\n").alias("text")))
+    stay = firsts.join(later, "row", "left_anti").groupBy("place.doc_id").agg(F.collect_list("place.line").alias("stay"))
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.join(stay, "doc_id", "left").select("doc_id", "text", "stay").mapInArrow(_with_kept_lines, f"doc_id {key}, n_lines long, n_kept long, text string")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.llm.components import connected_components
-from stationstats.llm.groups import in_block_pairs, joining_links, rows_of_shared_keys, whole_units
+from stationstats.llm.groups import in_block_pairs, joining_links, whole_units
 from stationstats.llm.hashing import SPACED_WORDS, mixed, shingles, texts, word_hashes
 from stationstats.llm.staging import Staging
 
@@ -158,23 +158,19 @@ def linked_texts(classes: DataFrame, rows: DataFrame, likeness: Likeness, stagin
     """Components of near-duplicate texts: node and component, for nodes that aren't their component's smallest.
 
     ``classes`` has one row per distinct text: doc_id, n_shingles, bands,
-    bits0 and bits1; ``rows`` has the texts by doc_id.  Only bands and ids are
-    shuffled to find the bands that occur twice.  Texts that share a
+    bits0 and bits1; ``rows`` has the texts by doc_id.  Texts that share a
     band of minima and whose signatures differ little form candidate
     clusters, and all members of a cluster are then compared by their full
     sets.  Buckets and clusters are compared in blocks, so the size of a
     group of copies does not bound what a task holds.
     """
     key = rows.schema["doc_id"].dataType.simpleString()
-    in_shared = staging.keep(rows_of_shared_keys(classes.select(F.explode("bands").alias("key"), F.col("doc_id").alias("id"))))
-    shared = in_shared.select(F.col("key").alias("bucket"), F.col("id").alias("doc_id"))
-    sizes = shared.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_BLOCK).alias("blocks"))
-    members = shared.join(classes.select("doc_id", "bits0", "bits1"), "doc_id").join(sizes, "bucket")
-    dealt = in_block_pairs(members, "bucket", "doc_id", F.col("blocks"))
+    members = classes.select(F.explode("bands").alias("bucket"), "doc_id", "bits0", "bits1")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    dealt = in_block_pairs(members.join(shared, "bucket"), "bucket", "doc_id", F.ceil(F.col("n") / BUCKET_BLOCK))
     alike = dealt.select("unit", "doc_id", "bits0", "bits1").mapInArrow(
         partial(_alike_in_buckets, most_different=likeness.most_different_bits), f"a {key}, b {key}")
     clusters = connected_components(alike, staging)
-    staging.drop(in_shared)
     clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("doc_id", "cluster")
 
     sizes = (clusters.join(classes.select("doc_id", "n_shingles"), "doc_id")

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationstats.llm.components import connected_components
+from stationstats.llm.components import connected_components, groups_apart
 from stationstats.llm.groups import in_block_pairs, joining_links, rows_of_shared_keys, whole_units
 from stationstats.llm.hashing import SPACED_WORDS, STEP, mixed, shingles, texts, word_hashes
 from stationstats.llm.near_duplicates import similar_sets
@@ -170,13 +170,8 @@ def _candidates(sketches: DataFrame, percent: int, staging: Staging) -> DataFram
     pairs = shared.where("first <> id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     pairs = pairs.join(bits.toDF("a", "n", "bits"), "a").join(bits.toDF("b", "other_n", "other_bits"), "b")
     alike = staging.keep(pairs.select("a", "b", "n", "bits", "other_n", "other_bits").mapInArrow(partial(_alike_pairs, percent=percent), f"a {kind}, b {kind}"))
-    joined = connected_components(alike, staging).toDF("id", "cluster")
-
-    placed = shared.join(joined, "id", "left").select("key", "id", F.coalesce("cluster", "id").alias("cluster"))
-    groups = (placed.groupBy("key").agg(F.count("*").alias("n_sets"), F.min("cluster").alias("low"), F.max("cluster").alias("high"),
-                                        F.bit_xor(F.xxhash64("id")).alias("sets"))
-              .where("n_sets > 2 and low <> high").groupBy("sets", "n_sets").agg(F.min("key").alias("key")))
-    rows = staging.keep(shared.join(groups.select("key"), "key").select("key", "id").join(bits, "id"))
+    apart = groups_apart(shared, connected_components(alike, staging))
+    rows = staging.keep(shared.join(apart, "key").select("key", "id").join(bits, "id"))
     blocks = rows.groupBy("key").agg(F.ceil(F.sum(F.octet_length("bits")) / SKETCH_BLOCK).alias("blocks"))
     dealt = in_block_pairs(rows.join(blocks, "key"), "key", "id", F.col("blocks")).select("unit", "id", "n", "bits")
     more = dealt.mapInArrow(partial(_alike_in_groups, percent=percent), f"a {kind}, b {kind}")

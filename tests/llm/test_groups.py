@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stationstats.llm import exact_duplicates, near_duplicates
+from stationstats.llm import exact_duplicates, line_duplicates, near_duplicates
 from stationstats.llm.components import connected_components
 from stationstats.llm.contamination import contaminated_words
 from stationstats.llm.line_duplicates import without_repeated_lines
@@ -162,6 +162,32 @@ def test_lines_with_one_edit_in_the_middle_are_linked(spark):
     assert {r.doc_id: r.text for r in found} == {1: "\n".join(lines), 2: "", 3: ""}
 
 
+def test_lines_equal_all_pairs(spark, monkeypatch):
+    rng = random.Random(12)
+    # Made-up lines in families: edits of a few, lines that share half of their text, and repeats.
+    lines = []
+    for _ in range(12):
+        base = "".join(rng.choices("abcdefghij ", k=rng.randint(60, 160)))
+        for _ in range(rng.randint(1, 12)):
+            copy = list(base)
+            for _ in range(rng.randint(0, 3)):
+                copy[rng.randrange(len(copy))] = rng.choice("XYZ")
+            lines.append("".join(copy))
+        lines.append(base[:len(base) // 2] + "".join(rng.choices("klmnopq ", k=len(base) // 2)))
+    rng.shuffle(lines)
+    lines += ["", " \t", "ab", lines[0], "ab"]
+    sets = [{line.ljust(5, "\0")[k:k + 5] for k in range(max(len(line) - 4, 1))} for line in lines]
+    links = [(a, b) for b in range(len(lines)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    low = groups_of(links, range(len(lines)))
+    docs = spark.createDataFrame([(k, "\n".join(lines[k * 10:k * 10 + 10])) for k in range(-(-len(lines) // 10))], "doc_id long, text string")
+    expected = {k: "\n".join(line for i, line in enumerate(lines[k * 10:k * 10 + 10], k * 10) if low[i] == i or not line.strip())
+                for k in range(-(-len(lines) // 10))}
+    assert {r.doc_id: r.text for r in without_repeated_lines(docs, Staging(spark, "t")).collect()} == expected
+    monkeypatch.setattr(line_duplicates, "GROUP_BLOCK", 2)
+    monkeypatch.setattr(line_duplicates, "CLUSTER_BLOCK", 300)
+    assert {r.doc_id: r.text for r in without_repeated_lines(docs, Staging(spark, "t")).collect()} == expected
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
