@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationstats.llm.columns import shielded
 from stationstats.llm.contamination import contaminated_words
 from stationstats.llm.mixing import mixed, mixing_rates
 from stationstats.llm.near_duplicates import near_duplicate_groups
@@ -20,13 +21,14 @@ SHARDS = 8
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    dropped = dropped.select("doc_id")
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality model, learned from the labels, ranks below its threshold."""
     ranking = learn_quality(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    return with_quality(docs, ranking).where("score >= 0.5").select(docs.columns)
+    return shielded(docs, lambda rows: with_quality(rows, ranking).where("score >= 0.5").drop("score"), "text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

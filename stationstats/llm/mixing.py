@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationstats.llm.columns import shielded
 from stationstats.llm.staging import Staging
 
 #: Words are counted in this many hashed buckets.
@@ -17,6 +18,10 @@ BUCKETS = 4096
 TRAINING_ROWS = 5_000
 MOST_STEPS = 60
 TOLERANCE = 1e-4
+#: Steps between two written tables of rates.
+WRITTEN_STEPS = 8
+#: How much more the corpus grows than a least rate requires.
+ROOM = 1.05
 
 
 def _bucket_counts(docs: DataFrame, *keys: str) -> DataFrame:
@@ -82,58 +87,63 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, staging: Staging, weights
 
     A classifier learned from ``labelled`` gives each document's chances of
     belonging to each domain.  Rates of at least ``least`` (0 or more) are
-    found whose word totals by domain meet their targets and that differ
-    least from even rates; where targets can't be met, or not within
-    MOST_STEPS steps, a warning names the shares reached.  ``weights`` are the
+    found by least squares on the domains' expected word totals, with
+    projected gradient steps from even rates; where targets can't be met, or
+    not within MOST_STEPS steps, a warning names the gaps.  ``weights`` are the
     target shares by domain; by default small domains are raised moderately.
-    The corpus keeps its size, or grows as far as ``least`` requires.
+    The corpus keeps its size, or grows as far as ``least`` requires and
+    somewhat more, which leaves room to lower what the raised documents add
+    to other domains.
 
     Returns one row per distinct doc_id (null counts as one): doc_id, tokens,
     domain (the likeliest), chances (by domain name) and rate.  Each step is
     one sum over a narrow table; only sums by domain come to the driver.
     """
     domains = learn_domains(docs, labelled)
-    table = staging.keep(domain_posteriors(docs, domains))
-    each = range(len(domains.names))
-    chances = [F.col(f"p{d}") for d in each]
+    even = max(1.0, least)
+    table = staging.keep(domain_posteriors(docs, domains).withColumn("rate", F.lit(even)))
+    chances = [F.col(f"p{d}") for d in range(len(domains.names))]
 
-    def sums(*values: Column) -> np.ndarray:
-        row = table.agg(*(F.coalesce(F.sum(F.col("tokens") * v), F.lit(0.0)) for v in values)).first()
-        return np.array(row, float)
+    def sums(rows: DataFrame, *factors: Column) -> np.ndarray:
+        row = rows.agg(*(F.coalesce(F.sum(F.col("tokens") * p * factor), F.lit(0.0)) for factor in factors for p in chances)).first()
+        return np.array(row, float).reshape(len(factors), -1)
 
-    inner = sums(*(p * q for p in chances for q in chances)).reshape(len(chances), -1)
-    totals = inner.sum(axis=1)
+    totals = sums(table, F.lit(1.0))[0]
     shares = tempered(totals + 1e-9) if weights is None else np.array([weights.get(name, 0.0) for name in domains.names])
-    growth = max(1.0, *(least * totals[shares > 0] / np.maximum(shares[shares > 0] * totals.sum(), 1e-9)))
-    targets = np.maximum(shares * totals.sum() * growth, 1e-9)
+    needed = (least * totals[shares > 0] / np.maximum(shares[shares > 0] * totals.sum(), 1e-9)).max(initial=0.0)
+    targets = np.maximum(shares * totals.sum() * max(1.0, ROOM * needed if least else 0.0), 1e-9)
     scale = np.maximum(targets, targets.max() * 1e-3)
-    # A step through the inverse closes the gaps of small and large domains alike, at once if no rate is held at the least.
-    inverse = np.linalg.pinv(inner, rcond=1e-12, hermitian=True)
 
-    even = max(1.0, least)
-    raised = np.zeros(len(chances))
-    rate = F.lit(even)
-    reached = totals * even
-    for _ in range(MOST_STEPS):
-        if np.abs((reached - targets) / scale).max() < TOLERANCE:
+    stepped = table
+    for step in range(1, MOST_STEPS + 1):
+        reached, movable = sums(stepped, F.col("rate"), (F.col("rate") > least).cast("double"))
+        gaps = targets - reached
+        if np.abs(gaps / scale).max() < TOLERANCE:
             break
-        raised += inverse @ (targets - reached)
-        rate = F.greatest(F.lit(float(least)), sum((p * float(r) for p, r in zip(chances, raised, strict=True)), F.lit(even)))
-        before, reached = reached, sums(*(p * rate for p in chances))
-        if np.abs(reached - before).max() < TOLERANCE * scale.min() / 100:
-            break
-    if np.abs((reached - targets) / scale).max() >= TOLERANCE:
-        missed = (f"{name} {got:.4g} instead of {aim:.4g}" for name, got, aim in
-                  zip(domains.names, reached / max(reached.sum(), 1e-9), targets / targets.sum(), strict=True))
-        warnings.warn(f"Shares by domain miss their targets: {', '.join(missed)}", stacklevel=2)
+        # One step size per domain: what raising all its documents would add, or lowering those above the least would take.
+        sizes = np.maximum(np.where(gaps > 0, totals, movable), totals * 1e-3 + 1e-9)
+        moved = sum((p * float(x) for p, x in zip(chances, gaps / sizes, strict=True)), F.col("rate"))
+        stepped = stepped.withColumn("rate", F.greatest(F.lit(float(least)), moved))
+        if step % WRITTEN_STEPS == 0:
+            stepped, old = staging.keep(stepped), table
+            staging.drop(old)
+            table = stepped
+    else:
+        missed = (f"{name} {100 * gap / aim:+.2g}%" for name, gap, aim in zip(domains.names, -gaps, scale, strict=True))
+        warnings.warn(f"Word totals by domain miss their targets: {', '.join(missed)}", stacklevel=2)
+    table = stepped
     names = F.array(*map(F.lit, domains.names))
     likeliest = F.get(names, (F.array_position(F.array(*chances), F.greatest(*chances) if len(chances) > 1 else chances[0]) - 1).cast("int"))
-    return table.select("doc_id", "tokens", likeliest.alias("domain"), F.map_from_arrays(names, F.array(*chances)).alias("chances"), rate.alias("rate"))
+    return table.select("doc_id", "tokens", likeliest.alias("domain"), F.map_from_arrays(names, F.array(*chances)).alias("chances"), "rate")
 
 
 def mixed(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Repeat the rows of ``docs`` by their rates: whole parts always, the rest by a hash of doc_id."""
-    draw = F.pmod(F.xxhash64(F.lit(11), "_id"), F.lit(1 << 20)) / (1 << 20)
-    copies = rates.select(F.col("doc_id").alias("_id"), "rate").select("_id", F.floor(F.col("rate") + draw).cast("int").alias("_copies")).where("_copies > 0")
-    found = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(docs[c] for c in docs.columns))
+    draw = F.pmod(F.xxhash64(F.lit(11), "id"), F.lit(1 << 20)) / (1 << 20)
+    copies = rates.select(F.col("doc_id").alias("id"), F.floor(F.col("rate") + draw).cast("int").alias("copies")).where("copies > 0")
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        found = rows.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
+        return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*rows.columns)
+
+    return shielded(docs, repeated, "doc_id")

@@ -7,6 +7,7 @@ import zlib
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationstats.llm.columns import shielded
 from stationstats.llm.staging import Staging
 
 #: The ring is read in cells; documents of one cell meet the shards clockwise in the same order.
@@ -63,7 +64,11 @@ def sharded(docs: DataFrame, shards: int, staging: Staging) -> DataFrame:
 
     Only the number of rows in each of the ring's cells comes to the driver.
     """
-    ring = docs.drop("shard", "slot").withColumns({
+    return shielded(docs.drop("shard", "slot"), lambda rows: _placed(rows, shards, staging), "doc_id")
+
+
+def _placed(docs: DataFrame, shards: int, staging: Staging) -> DataFrame:
+    ring = docs.withColumns({
         "_cell": F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(CELLS)).cast("int"), "_row": F.monotonically_increasing_id()})
     ring = staging.keep(ring)
     counts = {row["_cell"]: row["n"] for row in ring.groupBy("_cell").agg(F.count("*").alias("n")).collect()}
@@ -77,5 +82,4 @@ def sharded(docs: DataFrame, shards: int, staging: Staging) -> DataFrame:
 
     plan = docs.sparkSession.createDataFrame(bounded_loads(counts, shards), "_cell int, _from long, _end long, shard int, _slot long")
     placed = ranked.join(F.broadcast(plan), "_cell").where("_rank >= _from and _rank < _end")
-    return placed.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")],
-                         "shard", (F.col("_slot") + F.col("_rank") - F.col("_from")).alias("slot"))
+    return placed.select(*docs.columns, "shard", (F.col("_slot") + F.col("_rank") - F.col("_from")).alias("slot"))

@@ -115,4 +115,4 @@ def test_few_keys_move_when_a_shard_is_added():
     counts = {cell: 10 for cell in range(4096)}
     homes = [{(cell, rank): shard for cell, start, end, shard, _ in bounded_loads(counts, n) for rank in range(start, end)} for n in (8, 9)]
     assert len(homes[0]) == 40960 and all(len(order) == 8 for order in clockwise(8))
-    assert np.mean([homes[0][k] != homes[1][k] for k in homes[0]]) < 0.45
+    assert np.mean([homes[0][k] != homes[1][k] for k in homes[0]]) < 0.2
