@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stationstats.llm.components import connected_components, groups_apart
 from stationstats.llm.groups import in_block_pairs, joining_links, rows_of_shared_keys, whole_units
 from stationstats.llm.hashing import mixed
-from stationstats.llm.near_duplicates import FACTORS, SHIFTS, signature_bits, similar_sets
+from stationstats.llm.near_duplicates import FACTORS, SHIFTS, signature_bits
 from stationstats.llm.staging import Staging
 
 #: Shingles are runs of five UTF-8 bytes, read as one number each.  One changed byte alters five
@@ -86,8 +86,27 @@ def _alike_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _similar_in_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, starts in whole_units(batches):
         lines = table.column("text").cast(pa.binary())
-        yield from _links(table, starts, lambda start, end: similar_sets(
-            [character_shingles(line) for line in lines.slice(start, end - start).to_pylist()], PERCENT))
+        bits = np.stack([table.column(c).to_numpy() for c in ("bits0", "bits1")], axis=1).view(np.uint64)
+        yield from _links(table, starts, lambda start, end: exact_links(lines.slice(start, end - start).to_pylist(), bits[start:end]))
+
+
+def exact_links(lines: list[bytes], bits: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that join up the similar ones of ``lines``.
+
+    Whole sets are compared where the signature bits allow a link and the two
+    lines aren't joined up yet.
+    """
+    sets, label = [character_shingles(line) for line in lines], np.arange(len(lines))
+    for i, own in enumerate(sets):
+        later = np.nonzero((np.bitwise_count(bits[i + 1:] ^ bits[i]).sum(axis=1) <= MOST_DIFFERENT_BITS) & (label[i + 1:] != label[i]))[0] + i + 1
+        for j in later:
+            shorter, longer = sorted((own, sets[j]), key=len)
+            if label[i] == label[j] or 100 * len(shorter) < PERCENT * len(longer):
+                continue
+            shared = np.count_nonzero(longer[np.minimum(np.searchsorted(longer, shorter), len(longer) - 1)] == shorter)
+            if 100 * shared >= PERCENT * (len(own) + len(sets[j]) - shared):
+                yield i, int(j)
+                label[label == label[j]] = label[i]
 
 
 def _links(table: pa.Table, starts: np.ndarray, within: Callable[[int, int], Iterable[tuple[int, int]]]) -> Iterator[pa.RecordBatch]:
@@ -118,13 +137,15 @@ def similar_lines(lines: DataFrame, staging: Staging) -> DataFrame:
     blocks = rows.groupBy("key").agg(F.ceil(F.count("*") / GROUP_BLOCK).alias("blocks"))
     dealt = in_block_pairs(rows.join(blocks, "key"), "key", "row", F.col("blocks")).select("unit", "row", "bits0", "bits1")
     clusters = connected_components(alike.union(dealt.mapInArrow(_alike_in_groups, "a long, b long")), staging).toDF("row", "cluster")
-    staging.drop(sketches, shared, alike, rows)
+    staging.drop(shared, alike, rows)
 
     clusters = clusters.union(clusters.select("cluster", "cluster").distinct())
-    texts = lines.join(clusters, "row")
+    texts = lines.join(clusters, "row").join(bits, "row")
     blocks = texts.groupBy("cluster").agg(F.ceil(F.sum(F.octet_length("text")) / CLUSTER_BLOCK).alias("blocks"))
-    dealt = in_block_pairs(texts.join(blocks, "cluster"), "cluster", "row", F.col("blocks")).select("unit", "row", "text")
-    return connected_components(dealt.mapInArrow(_similar_in_clusters, "a long, b long"), staging)
+    dealt = in_block_pairs(texts.join(blocks, "cluster"), "cluster", "row", F.col("blocks")).select("unit", "row", "text", "bits0", "bits1")
+    groups = connected_components(dealt.mapInArrow(_similar_in_clusters, "a long, b long"), staging)
+    staging.drop(sketches)
+    return groups
 
 
 def _with_kept_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
