@@ -26,11 +26,11 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .lines import col
+from .lines import col, value_field_of
 
-# Leading one-decimal prefix accepted by the default parser, at the start of the second field of a whole line.  At most 17
-# integer digits after leading zeros, so the value always fits DECIMAL(18,1) and BIGINT tenths.
-TENTHS_IN_LINE = r"^[^;]*;([+-]?0*[0-9]{0,17}\.[0-9])"
+# Leading one-decimal prefix accepted by the default parser.  At most 17 integer digits after leading zeros, so the value
+# always fits DECIMAL(18,1) and BIGINT tenths.
+TENTHS_PREFIX = r"^([+-]?0*[0-9]{0,17}\.[0-9])"
 # A whole plain decimal number, optionally with an exponent (\z: no line terminator allowed).
 STRICT_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 # Longest leading plain number that is not followed by an exponent marker.
@@ -43,13 +43,11 @@ EXACT_DECIMAL = "decimal(30,18)"
 def tenths_of_line(line: Column | str) -> Column:
     """Tenths (BIGINT) of the one-decimal value of a whole ``station;value...`` line, or null.
 
-    ``-12.39`` gives -123, ``.5`` gives 5, ``+1.5`` gives 15.  The prefix
-    sits at the start of the second field, where neither a first-line
-    byte-order mark nor a trailing carriage return can reach.  The line is
-    matched by one regular expression, referenced once, so no optimizer
-    rewrite can duplicate the work.
+    ``-12.39`` gives -123, ``.5`` gives 5, ``+1.5`` gives 15.  The value
+    field is cut out first, by bytes: the regular expression then has a few
+    characters to read instead of the whole line.
     """
-    text = F.regexp_extract(col(line), TENTHS_IN_LINE, 1)
+    text = F.regexp_extract(value_field_of(line), TENTHS_PREFIX, 1)
     return F.replace(text, F.lit("."), F.lit("")).try_cast("bigint")
 
 

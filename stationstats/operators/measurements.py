@@ -104,7 +104,7 @@ def _parse_tenths_lines(lines: DataFrame, line: str, line_no: str | None, keep_t
         lines = lines.withColumn("_tenths", P.tenths_of_line(raw))
         tenths = F.col("_tenths")
     else:
-        tenths = F.when(has, P.tenths_of_line(raw))
+        tenths = P.tenths_of_line(raw)
     columns = [F.col(c) for c in lines.columns if c not in (line, "_tenths")]
     columns += [station.alias("station"), tenths.alias("tenths")]
     if with_reason:

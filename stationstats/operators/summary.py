@@ -9,8 +9,9 @@ the end, from the merged total and count, never averaged.
 Two internal layouts exist:
 
 * **tenths** (``min_t``, ``max_t`` and ``n`` BIGINT, ``sum_t``
-  DECIMAL(28,0)) for one-decimal values.  Sums of tenths are exact, and the
-  aggregation buffer keeps its width, so Spark aggregates by hash.  The stored layout (``min_value``, ``max_value``
+  DECIMAL(28,0)) for one-decimal values.  Sums of tenths are exact: each
+  value's billions and rest are summed apart, as BIGINT, which is faster than
+  decimals and has room for billions of the largest values per key.  The stored layout (``min_value``, ``max_value``
   DECIMAL(18,1), ``total`` DECIMAL(28,1), ``n``) converts to and from it.
 * **values** (``min_v``, ``max_v`` DOUBLE, ``sum10`` exact decimal of ten
   times the total, ``sum_d`` DOUBLE, ``n``, ``n_exact``) for values with
@@ -32,6 +33,8 @@ from ..functions import numbers as N
 
 TENTHS_STATE = ("min_t", "max_t", "sum_t", "n")
 TOTAL = "decimal(28,0)"
+#: Totals are added up in two BIGINT parts, of multiples of this number and of the rest.
+PART = 10**9
 STORED_COLUMNS = ("min_value", "max_value", "total", "n")
 STATS_COLUMNS = ("min_value", "mean_value", "max_value")
 
@@ -46,9 +49,11 @@ def summarize_tenths(df: DataFrame, keys: str | Sequence[str] = "station", tenth
                      extra: Sequence[Column] = ()) -> DataFrame:
     """One row per key: least, greatest and summed tenths and the count of non-null tenths."""
     t = F.col(tenths)
-    return df.groupBy(*_keys(keys)).agg(
-        F.min(t).alias("min_t"), F.max(t).alias("max_t"), F.sum(t.cast("decimal(18,0)")).alias("sum_t"), F.count(t).alias("n"),
-        *extra)
+    summary = df.groupBy(*_keys(keys)).agg(
+        F.min(t).alias("min_t"), F.max(t).alias("max_t"), F.sum(N.integral_div(t, F.lit(PART))).alias("_high"), F.sum(t % PART).alias("_low"),
+        F.count(t).alias("n"), *extra)
+    total = (F.col("_high").cast(TOTAL) * PART + F.col("_low")).cast(TOTAL)
+    return summary.select(*(total.alias("sum_t") if c == "_low" else F.col(f"`{c}`") for c in summary.columns if c != "_high"))
 
 
 def merge_tenths(df: DataFrame, keys: str | Sequence[str] = "station", extra: Sequence[Column] = ()) -> DataFrame:
