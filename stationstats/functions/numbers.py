@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .lines import col
@@ -63,15 +63,31 @@ def tenths_text(tenths: Column | str) -> Column:
     return F.when(t < 0, F.concat(F.lit("-"), body)).otherwise(body)
 
 
-def double_text(value: Column | str) -> Column:
-    """Shortest plain text of a double of any size: 12.34, 25 (not 25.0), 0 (not -0), no exponent."""
-    text = F.abs(col(value)).cast("string")
-    mantissa = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0\z", "")
-    exponent = F.when(F.contains(text, F.lit("E")), F.substring_index(text, "E", -1).cast("int")).otherwise(0)
-    digits = F.replace(mantissa, F.lit("."), F.lit(""))
-    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
-    body = (F.when(exponent == 0, mantissa)
-            .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-            .when(point >= F.length(digits), F.rpad(digits, point, "0"))
-            .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, F.length(digits)))))
-    return F.when(col(value) < 0, F.concat(F.lit("-"), body)).otherwise(body)
+def with_double_texts(df: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Add the shortest plain text of doubles of any size: 12.34, 25 (not 25.0), 0 (not -0), no exponent.
+
+    Each step has a projection of its own: every part is used several times,
+    and as one expression per number the text grows beyond what Spark can compile.
+    """
+    def step(df: DataFrame, made) -> DataFrame:
+        return df.withColumns({f"{name}{suffix}": part for name in values for suffix, part in made(name).items()})
+
+    df = df.withColumns({f"{name}_value": value for name, value in values.items()})
+    df = step(df, lambda name: {"_text": F.abs(f"{name}_value").cast("string")})
+    df = step(df, lambda name: {
+        "_mantissa": F.regexp_replace(F.substring_index(f"{name}_text", "E", 1), r"\.0\z", ""),
+        "_exponent": F.when(F.contains(f"{name}_text", F.lit("E")), F.substring_index(f"{name}_text", "E", -1).cast("int")).otherwise(0)})
+    df = step(df, lambda name: {
+        "_digits": F.replace(f"{name}_mantissa", F.lit("."), F.lit("")),
+        "_point": F.length(F.substring_index(f"{name}_mantissa", ".", 1)) + F.col(f"{name}_exponent")})
+
+    def body(name: str) -> dict[str, Column]:
+        mantissa, exponent, digits, point = (F.col(f"{name}_{part}") for part in ("mantissa", "exponent", "digits", "point"))
+        return {"_text": F.when(exponent == 0, mantissa)
+                .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+                .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+                .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, F.length(digits))))}
+
+    df = step(df, body)
+    df = df.withColumns({name: F.when(F.col(f"{name}_value") < 0, F.concat(F.lit("-"), f"{name}_text")).otherwise(F.col(f"{name}_text")) for name in values})
+    return df.drop(*(f"{name}_{part}" for name in values for part in ("value", "text", "mantissa", "exponent", "digits", "point")))

@@ -132,17 +132,15 @@ def summarize_values(df: DataFrame, keys: str | Sequence[str] = "station", value
         F.sum(v).alias("sum_d"), F.count(v).alias("n"), F.count(exact10).alias("n_exact"), *extra)
 
 
-def _values_mean() -> tuple[Column, Column]:
-    """The rounded mean as DOUBLE and as text.
+def _with_mean(df: DataFrame) -> DataFrame:
+    """Add the rounded mean: ``_exact`` in tenths, or null where ``_rough`` (a double) has to do.
 
     Values outside the exact decimal range fall back to the double sum,
     which has no tenths left to round when it is large.
     """
-    is_exact = F.col("n_exact") == F.col("n")
-    exact = F.when(is_exact, N.half_even_tenths("sum10", "n"))
     plain = F.col("sum_d") / F.col("n")
     rough = F.when(F.abs(plain) < 1e15, F.rint(plain * 10) / 10).otherwise(plain) + F.lit(0.0)
-    return F.coalesce(N.tenths_to_double(exact), rough), F.coalesce(N.tenths_text(exact), N.double_text(rough))
+    return df.withColumns({"_exact": F.when(F.col("n_exact") == F.col("n"), N.half_even_tenths("sum10", "n")), "_rough": rough})
 
 
 def merge_values(df: DataFrame, keys: str | Sequence[str] = "station") -> DataFrame:
@@ -156,15 +154,16 @@ def stats_from_values(df: DataFrame, keys: str | Sequence[str] = "station", zero
                       keep: Sequence[str] = ()) -> DataFrame:
     """Min and max as parsed, and the exactly rounded mean, for keys with at least one value."""
     lo, hi = _zero_seed(F.col("min_v"), F.col("max_v"), zero_seeded)
-    return df.where(F.col("n") > 0).select(
-        *_keys(keys), lo.alias("min_value"), _values_mean()[0].alias("mean_value"), hi.alias("max_value"), *keep)
+    mean = F.coalesce(N.tenths_to_double("_exact"), "_rough")
+    return _with_mean(df.where(F.col("n") > 0)).select(*_keys(keys), lo.alias("min_value"), mean.alias("mean_value"), hi.alias("max_value"), *keep)
 
 
 def report_from_values(df: DataFrame, key: str = "station", with_count: bool = False, zero_seeded: bool = False,
                        keep: Sequence[str] = ()) -> DataFrame:
     """``station;min;mean;max`` (optionally `` - n``) for values summaries, numbers in shortest plain text."""
     lo, hi = _zero_seed(F.col("min_v"), F.col("max_v"), zero_seeded)
-    report = F.concat_ws(";", F.col(key), N.double_text(lo), _values_mean()[1], N.double_text(hi))
+    texts = N.with_double_texts(_with_mean(df.where(F.col("n") > 0)), {"_low": lo, "_mean": F.col("_rough"), "_high": hi})
+    report = F.concat_ws(";", F.col(key), "_low", F.coalesce(N.tenths_text("_exact"), "_mean"), "_high")
     if with_count:
         report = F.concat(report, F.lit(" - "), F.col("n").cast("string"))
-    return df.where(F.col("n") > 0).select(*keep, report.alias("report"))
+    return texts.select(*keep, report.alias("report"))

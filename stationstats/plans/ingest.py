@@ -2,8 +2,9 @@
 
 The typed table holds one row per valid line (file_id, line_no, station,
 value); identical lines stay separate rows.  The quarantine holds every
-rejected line with its reason and cleaned text.  Both are Parquet folders
-that each run replaces.
+rejected line with its reason and cleaned text.  Both are written in one
+pass over the lines, as the folders ``table=measurements`` and
+``table=quarantine`` of one Parquet table that each run replaces.
 
 ``tenths`` values are DECIMAL(18,1) (the default one-decimal parser);
 ``strict`` and ``lenient`` values are DOUBLE.
@@ -20,6 +21,8 @@ from ..sources import sinks
 from ..sources import tables as T
 from . import workspace
 
+MEASUREMENTS, QUARANTINE = "measurements", "quarantine"
+
 
 def typed_of(lines: DataFrame, parser: str = "tenths") -> DataFrame:
     """(file_id, line_no, station, value) for the valid lines."""
@@ -28,14 +31,29 @@ def typed_of(lines: DataFrame, parser: str = "tenths") -> DataFrame:
     return valid.select("file_id", "line_no", "station", value.alias("value"))
 
 
-def ingest(spark: SparkSession, lines: DataFrame, out_dir: str, parser: str = "tenths",
-           quarantine: bool = True) -> DataFrame:
-    """Write the typed table (and the quarantine) below ``out_dir``; return the typed table."""
-    sinks.write_table(typed_of(lines, parser), f"{out_dir}/measurements")
-    if quarantine:
-        rejected = M.rejected_lines(lines, parser).select("file_id", "line_no", "reason", "line")
-        sinks.write_table(rejected, f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/measurements")
+def parsed_apart(spark: SparkSession, lines: DataFrame, out_dir: str, parser: str = "tenths") -> tuple[DataFrame, DataFrame]:
+    """Parse every line once and write valid and rejected lines apart; return both as stored.
+
+    Valid lines have file_id, line_no, station and the parser's value columns
+    (see ``measurements.parse_lines``), rejected ones file_id, line_no, reason
+    and line.  Each task writes its rows straight to the two folders, without a shuffle.
+    """
+    parsed = M.parse_lines(lines, parser, keep_text=True)
+    values = ["tenths"] if parser == "tenths" else ["value", "exact10"]
+    rejected = F.col("reason").isNotNull()
+    rows = parsed.select("file_id", "line_no", "station", *values, "reason", F.when(rejected, F.col("line")).alias("line"),
+                         F.when(rejected, QUARANTINE).otherwise(MEASUREMENTS).alias("table"))
+    rows.write.mode("overwrite").partitionBy("table").parquet(f"{out_dir}/lines")
+    stored = spark.read.schema(rows.schema).parquet(f"{out_dir}/lines")
+    return (stored.where(F.col("table") == MEASUREMENTS).select("file_id", "line_no", "station", *values),
+            stored.where(F.col("table") == QUARANTINE).select("file_id", "line_no", "reason", "line"))
+
+
+def ingest(spark: SparkSession, lines: DataFrame, out_dir: str, parser: str = "tenths") -> DataFrame:
+    """Write the typed table and the quarantine below ``out_dir``; return the typed table."""
+    valid, _ = parsed_apart(spark, lines, out_dir, parser)
+    value = N.tenths_to_decimal("tenths", 18) if parser == "tenths" else F.col("value")
+    return valid.select("file_id", "line_no", "station", value.alias("value"))
 
 
 def ingest_tenths(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,4 +71,5 @@ def ingest_strict(spark: SparkSession, base_dir: str, out_dir: str | None = None
 def ingest_lenient(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows under the lenient parser; lines without ``;`` are left out."""
     out_dir = out_dir or workspace.job_dir(spark, "ingest_lenient", base_dir)
-    return ingest(spark, T.reading_lines(spark, base_dir), out_dir, "lenient", quarantine=False)
+    sinks.write_table(typed_of(T.reading_lines(spark, base_dir), "lenient"), f"{out_dir}/measurements")
+    return spark.read.parquet(f"{out_dir}/measurements")

@@ -5,8 +5,8 @@ any earlier report, and returns the written report read back.  Jobs over
 landed lines also set the lines they reject aside (``quarantine``), with the
 line's file_id, line_no and reason, so they can be inspected or fixed.
 
-The report is computed from the mergeable summary, so it costs one
-aggregation; the quarantine is a second, filter-only pass over the lines.
+Such a job parses each line once, into a typed table and the quarantine,
+and summarises the typed table.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from ..operators import ordering as O
 from ..operators import summary as S
 from ..sources import sinks
 from ..sources import tables as T
+from . import ingest as PI
 from . import lines as PL
 from . import readings as PR
 from . import summaries as PS
@@ -75,18 +76,12 @@ def _write_and_read(spark: SparkSession, report: DataFrame, out_dir: str) -> Dat
     return sinks.read_text_report(spark, f"{out_dir}/report")
 
 
-def _quarantine(lines: DataFrame, out_dir: str, parser: str = "tenths") -> None:
-    sinks.write_table(M.rejected_lines(lines, parser).select("file_id", "line_no", "reason", "line"),
-                      f"{out_dir}/quarantine")
-
-
 def file_to_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                    with_count: bool = False) -> DataFrame:
     """The report job: landed lines to one report line per station, invalid lines set aside."""
     out_dir = out_dir or workspace.job_dir(spark, "file_to_report", base_dir)
-    lines = T.reading_lines(spark, base_dir)
-    _quarantine(lines, out_dir)
-    return _write_and_read(spark, report_of(lines, with_count), out_dir)
+    valid, _ = PI.parsed_apart(spark, T.reading_lines(spark, base_dir), out_dir)
+    return _write_and_read(spark, S.report_from_tenths(S.summarize_tenths(valid), with_count=with_count), out_dir)
 
 
 def file_to_report_with_count(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,9 +104,8 @@ def file_to_report_compat(spark: SparkSession, base_dir: str, out_dir: str | Non
 def file_to_report_strict(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report with values parsed as whole plain numbers; rejected lines set aside with reason."""
     out_dir = out_dir or workspace.job_dir(spark, "file_to_report_strict", base_dir)
-    lines = T.reading_lines(spark, base_dir)
-    _quarantine(lines, out_dir, "strict")
-    return _write_and_read(spark, values_report_of(lines, "strict"), out_dir)
+    valid, _ = PI.parsed_apart(spark, T.reading_lines(spark, base_dir), out_dir, "strict")
+    return _write_and_read(spark, S.report_from_values(S.summarize_values(valid)), out_dir)
 
 
 def file_to_report_lenient(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -38,6 +38,8 @@ def recommended_settings(shuffled_bytes: int, cores: int) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
         "spark.sql.shuffle.partitions": str(partitions),
+        # Lets a task write valid and rejected lines side by side instead of sorting them apart first.
+        "spark.sql.maxConcurrentOutputFileWriters": "8",
     }
 
 

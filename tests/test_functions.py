@@ -88,7 +88,8 @@ def test_tenths_text(spark, tenths, text):
                                         (0.1 + 0.2, "0.30000000000000004"), (1e7, "10000000"), (1e20, "1" + "0" * 20),
                                         (-1.25e300, "-125" + "0" * 298), (1e-19, "0." + "0" * 18 + "1"), (12345678.5, "12345678.5")])
 def test_double_text(spark, value, text):
-    assert one_column(spark, [value], N.double_text, "double") == [text]
+    df = N.with_double_texts(spark.createDataFrame([(value,)], "v double"), {"t": F.col("v")})
+    assert df.columns == ["v", "t"] and df.first().t == text
 
 
 def test_tenths_decimal_round_trip(spark):
