@@ -338,3 +338,34 @@ FROM cleaned
 WHERE length(line) - length(replace(line, ';', '')) = 1
   AND regexp_full_match(split_part(line, ';', 2), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
 """
+
+# Each version's report line per station, and the runs in which it stays the same.
+REPORT_HISTORY_SQL = _LINES + f""",
+versions AS (SELECT file_id, row_number() OVER (ORDER BY arrived_at, file_id) AS version FROM line_files),
+slices AS (
+  SELECT station, version, min(tenths) AS low, max(tenths) AS high, sum(tenths) AS total, count(*) AS n
+  FROM valid JOIN versions USING (file_id) GROUP BY station, version
+),
+running AS (
+  SELECT station, version, min(low) OVER w AS low, max(high) OVER w AS high, sum(total) OVER w AS total, sum(n) OVER w AS n
+  FROM slices WINDOW w AS (PARTITION BY station ORDER BY version)
+),
+lines_of AS (
+  SELECT station, version, station || ';' || {_tenths_text('low')} || ';' || {_tenths_text(_half_even('total', 'n'))} || ';' || {_tenths_text('high')} AS report
+  FROM running
+),
+starts AS (
+  SELECT * FROM (SELECT *, lag(report) OVER (PARTITION BY station ORDER BY version) AS last_report FROM lines_of)
+  WHERE last_report IS DISTINCT FROM report
+)
+SELECT station, version AS from_version, lead(version) OVER (PARTITION BY station ORDER BY version) - 1 AS to_version, report FROM starts
+"""
+
+SUSPECT_READINGS_SQL = _LINES + """,
+fences AS (
+  SELECT station, q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3 - q1) AS high
+  FROM (SELECT station, quantile_cont(CAST(tenths AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(tenths AS DOUBLE), 0.75) AS q3 FROM valid GROUP BY station)
+)
+SELECT file_id, line_no, station, tenths / 10.0 AS value, low / 10.0 AS low_fence, high / 10.0 AS high_fence
+FROM valid JOIN fences USING (station) WHERE tenths < low OR tenths > high
+"""

@@ -85,11 +85,45 @@ def publish(df: DataFrame, out_dir: str, version: int, fmt: str = "parquet") ->
     marker.write.mode("overwrite").parquet(f"{out_dir}/published/version={version}")
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder through the file system it lies on.  For folders that the caller has written in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+class Publisher:
+    """Publishes versions of ``out_dir`` and keeps the newest ``keep`` of those it has published itself.
+
+    Versions from earlier runs stay as they are.  A reader can go on with the
+    version it has opened until ``keep`` newer ones are out.
+    """
+
+    def __init__(self, out_dir: str, fmt: str = "parquet", keep: int = 10):
+        self.out_dir, self.fmt, self.keep = out_dir, fmt, max(keep, 2)
+        self.versions: list[int] = []
+
+    def publish(self, df: DataFrame, version: int) -> None:
+        publish(df, self.out_dir, version, self.fmt)
+        self.versions = [*(v for v in self.versions if v != version), version]
+        for old in self.versions[:-self.keep]:
+            # The mark goes first, so no reader is sent to a version that is being deleted.
+            delete_folder(df.sparkSession, f"{self.out_dir}/published/version={old}")
+            delete_folder(df.sparkSession, f"{self.out_dir}/versions/{old}")
+        self.versions = self.versions[-self.keep:]
+
+
+def missing_folder(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def latest_published(spark: SparkSession, out_dir: str) -> int | None:
+    reader = spark.read.schema("ok boolean, version bigint").option("ignoreMissingFiles", "true")
     try:
-        markers = spark.read.schema("ok boolean, version bigint").parquet(f"{out_dir}/published")
-    except AnalysisException:
-        return None
+        markers = reader.parquet(f"{out_dir}/published")
+    except AnalysisException as error:
+        if missing_folder(error):
+            return None
+        raise
     return markers.selectExpr("max(version)").first()[0]
 
 

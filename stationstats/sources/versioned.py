@@ -24,6 +24,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .sinks import missing_folder
+
 
 def data_path(root: str, version: int) -> str:
     return f"{root}/data/version={version}"
@@ -37,8 +39,10 @@ def read_log(spark: SparkSession, root: str, id_type: str = "bigint") -> DataFra
     """(version, applied_id) of every committed version, or None before the first commit."""
     try:
         return spark.read.schema(f"applied_id {id_type}, version int").parquet(log_path(root))
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if missing_folder(error):
+            return None
+        raise
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:

@@ -18,7 +18,8 @@ Results are published from ``foreachBatch``: after every micro-batch the
 complete current result is written as a new version keyed by the batch id
 and then marked published (``sources.sinks.publish``).  A replayed batch
 rewrites the same version with the same content, so output is exactly once
-and readers never see a partial result.
+and readers never see a partial result.  A running job keeps its ten newest
+versions and deletes older ones of its own.
 """
 
 from __future__ import annotations
@@ -69,16 +70,20 @@ def station_state(lines: DataFrame) -> DataFrame:
 def run_station_stats(lines: DataFrame, out_dir: str, checkpoint: str,
                       trigger: str | dict = "availableNow") -> StreamingQuery:
     """Publish min, mean and max per station below ``out_dir`` after every micro-batch."""
+    versions = sinks.Publisher(out_dir)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.publish(S.stats_from_tenths(batch), out_dir, batch_id)
+        versions.publish(S.stats_from_tenths(batch), batch_id)
     return _start(station_state(lines), "complete", checkpoint, publish, trigger)
 
 
 def run_report_refresh(lines: DataFrame, out_dir: str, checkpoint: str,
                        trigger: str | dict = "availableNow") -> StreamingQuery:
     """Rewrite the whole ``station;min;mean;max`` report as text after every micro-batch."""
+    versions = sinks.Publisher(out_dir, "text")
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.publish(S.report_from_tenths(batch), out_dir, batch_id, fmt="text")
+        versions.publish(S.report_from_tenths(batch), batch_id)
     return _start(station_state(lines), "complete", checkpoint, publish, trigger)
 
 
@@ -124,6 +129,8 @@ def run_text_stats(lines: DataFrame, out_dir: str, checkpoint: str,
     replayed batch starts from the same earlier version, so no file counts
     twice.
     """
+    summaries, stats = sinks.Publisher(f"{out_dir}/summary"), sinks.Publisher(f"{out_dir}/stats")
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = M.parse_lines(batch, "strict", keep_text=True).persist()
@@ -132,10 +139,10 @@ def run_text_stats(lines: DataFrame, out_dir: str, checkpoint: str,
         summary = S.summarize_values(parsed.where(F.col("reason").isNull()))
         if batch_id > 0:
             summary = S.merge_values(summary.union(sinks.read_published(spark, f"{out_dir}/summary", version=batch_id - 1)))
-        sinks.publish(summary, f"{out_dir}/summary", batch_id)
+        summaries.publish(summary, batch_id)
         parsed.unpersist()
         current = sinks.read_published(spark, f"{out_dir}/summary", version=batch_id)
-        sinks.publish(S.stats_from_values(current, zero_seeded=True, keep=["n"]), f"{out_dir}/stats", batch_id)
+        stats.publish(S.stats_from_values(current, zero_seeded=True, keep=["n"]), batch_id)
     return _start(lines, "append", checkpoint, publish, trigger)
 
 
@@ -147,10 +154,11 @@ def run_file_audit(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint:
     """
     valid = F.col("reason").isNull()
     counts = M.parse_lines(lines).groupBy("file_id").agg(F.count_if(valid).alias("n_valid"), F.count_if(~valid).alias("n_rejected"))
+    versions = sinks.Publisher(out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         audit = files.select("file_id").join(batch, "file_id", "left").na.fill(0, ["n_valid", "n_rejected"])
-        sinks.publish(audit, out_dir, batch_id)
+        versions.publish(audit, batch_id)
     return _start(counts, "complete", checkpoint, publish, trigger)
 
 
@@ -168,10 +176,12 @@ def readings_state(readings: DataFrame) -> DataFrame:
 def run_readings_summary(readings: DataFrame, out_dir: str, checkpoint: str,
                          trigger: str | dict = "availableNow") -> StreamingQuery:
     """Publish (station, min_value, max_value, total, n) of the readings after every micro-batch."""
+    versions = sinks.Publisher(out_dir)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         summary = batch.select("station", "min_value", "max_value",
                                F.when(F.col("n") > 0, N.tenths_to_decimal("sum_t", 28)).alias("total"), "n")
-        sinks.publish(summary, out_dir, batch_id)
+        versions.publish(summary, batch_id)
     return _start(readings_state(readings), "complete", checkpoint, publish, trigger)
 
 
@@ -186,6 +196,8 @@ def merged_summaries_state(summaries: DataFrame) -> DataFrame:
 def run_merge_summaries(summaries: DataFrame, out_dir: str, checkpoint: str,
                         trigger: str | dict = "availableNow") -> StreamingQuery:
     """Publish the merged stored-layout summary per station after every micro-batch."""
+    versions = sinks.Publisher(out_dir)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.publish(S.stored_from_tenths(batch), out_dir, batch_id)
+        versions.publish(S.stored_from_tenths(batch), batch_id)
     return _start(merged_summaries_state(summaries), "complete", checkpoint, publish, trigger)

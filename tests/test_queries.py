@@ -10,14 +10,14 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, normalized
-from stationstats.plans import ingest, lines, readings, reports, rollups, summaries, upserts
+from stationstats.plans import history, ingest, lines, readings, reports, rollups, summaries, upserts
 from stationstats.plans import reference_sql as sql
 from stationstats.sources import tables
 
 WRITERS = {"per_file_summary", "merge_file_summaries", "file_to_report", "file_to_report_with_count",
            "file_to_report_compat", "file_to_report_strict", "file_to_report_lenient", "per_file_report",
            "readings_report", "summary_report", "ingest_tenths", "ingest_strict", "ingest_lenient",
-           "per_batch_summary_readings", "incremental_file_ingest", "text_file_reports"}
+           "per_batch_summary_readings", "incremental_file_ingest", "text_file_reports", "report_history"}
 
 
 
@@ -58,6 +58,8 @@ CASES = [
     ("mean_half_even", summaries.mean_half_even, sql.MEAN_HALF_EVEN_SQL),
     ("combined_station_stats", summaries.combined_station_stats, sql.COMBINED_STATION_STATS_SQL),
     ("gateway_month_rollup", rollups.gateway_month_rollup, sql.GATEWAY_MONTHS_SQL),
+    ("report_history", history.report_history, sql.REPORT_HISTORY_SQL),
+    ("suspect_readings", history.suspect_readings, sql.SUSPECT_READINGS_SQL),
     ("text_file_reports", text_file_reports, sql.TEXT_FILE_REPORTS_SQL),
     ("incremental_file_ingest", upserts.incremental_file_ingest, sql.KEY_SUMMARY_LINES_SQL),
 ]
