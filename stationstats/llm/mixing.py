@@ -118,7 +118,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, staging: Staging, weights
     for step in range(1, MOST_STEPS + 1):
         reached, movable = sums(stepped, F.col("rate"), (F.col("rate") > least).cast("double"))
         gaps = targets - reached
-        if np.abs(gaps / scale).max() < TOLERANCE:
+        if np.abs(gaps / scale).max() < TOLERANCE or not totals.any():
             break
         # One step size per domain: what raising all its documents would add, or lowering those above the least would take.
         sizes = np.maximum(np.where(gaps > 0, totals, movable), totals * 1e-3 + 1e-9)

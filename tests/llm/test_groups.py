@@ -14,6 +14,7 @@ from stationstats.llm import exact_duplicates, line_duplicates, near_duplicates
 from stationstats.llm.components import connected_components
 from stationstats.llm.contamination import contaminated_words
 from stationstats.llm.line_duplicates import without_repeated_lines
+from stationstats.llm.parity_join import similar_document_groups
 from stationstats.llm.repeated_text import without_repeated_text
 from stationstats.llm.staging import Staging
 
@@ -72,6 +73,35 @@ def test_near_duplicates_equal_all_pairs(spark, corpus):
     assert len(links) > 10 and len(found) == len(rows)
 
 
+@pytest.mark.parametrize("percent", [80, 50])
+def test_similarity_join_equals_all_pairs(spark, percent):
+    rng = random.Random(percent)
+    # Made-up texts of 1 to 400 words in families: a common passage, and copies with a few words changed.
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(500)]
+    passage, texts = rng.choices(words, k=40), []
+    for _ in range(60):
+        base = rng.choices(words, k=rng.choice([1, 4, 6, 9, 12, 18, 30, 60, 150, 400]))
+        if rng.random() < 0.4:
+            base[len(base) // 2:len(base) // 2] = passage
+        for _ in range(rng.randint(1, 6)):
+            copy = base[:max(1, len(base) - rng.randint(0, 1 + len(base) // 12))]
+            for _ in range(rng.randint(0, 1 + len(base) // 60)):
+                copy[rng.randrange(len(copy))] = rng.choice(words)
+            texts.append(" ".join(copy))
+    rows = [*enumerate(texts), (900, None), (901, ""), (902, " \t"), (903, texts[4].upper()), (None, texts[4])]
+    sets = {}
+    for i, text in rows:
+        w = [x.lower() for x in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+        sets[i] = {tuple(w[k:k + 5]) for k in range(max(len(w) - 4, 1))} if w else set()
+    ids = [i for i in sets if i is not None]
+    links = [(a, b) for a in ids for b in ids if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    low = groups_of(links, ids)
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, n int, keys string")
+    found = similar_document_groups(docs, Staging(spark, "t"), percent).collect()
+    assert {tuple(r) for r in found} == {(i, len(sets[i]), low[i]) for i in ids} | {(None, len(sets[None]), None)}
+    assert len(links) > 30 and len(found) == len(rows)
+
+
 def test_short_near_duplicates_are_all_linked(spark):
     # Made-up pairs of 7 and 8 words that share 3 of their 4 runs of five words.
     pairs = [[f"w{k}x{j}" for j in range(8)] for k in range(5_000)]
@@ -193,5 +223,5 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     for found in (near_duplicates.near_duplicate_groups(docs, Staging(spark, "t")), exact_duplicates.exact_duplicate_groups(docs, Staging(spark, "t")),
                   contaminated_words(docs, items, Staging(spark, "t")), without_repeated_text(docs, Staging(spark, "t")),
-                  without_repeated_lines(docs, Staging(spark, "t"))):
+                  similar_document_groups(docs, Staging(spark, "t")), without_repeated_lines(docs, Staging(spark, "t"))):
         assert found.count() == 0
