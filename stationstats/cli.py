@@ -17,6 +17,7 @@ Options:
 ``--parser``       tenths (default), strict or lenient, as in ``operators.measurements``
 ``--with-count``   append `` - n`` to each report line
 ``--zero-seeded``  extremes that include 0, as reports of the original tool show them
+``--in-order``     stations in order of first appearance, by file name and line (with ``--table`` by file_id and line_no)
 ``--single-file``  write the report as one part file
 
 Spark's text reader drops a byte-order mark at the start of each file and
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 
 from .functions import lines as L
 from .operators import measurements as M
+from .operators import ordering as O
 from .operators import summary as S
 from .plans import lines as PL
 from .sources import sinks
@@ -42,13 +44,17 @@ from .sources import tables as T
 
 
 def text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """(file_path, line_no, line) of text files; line_no is unknown (null).
+    """(file_path, position, line_no, line) of text files; line_no is unknown (null).
 
     The reader has already dropped a leading byte-order mark of each file,
     so no line counts as a file's first line and none has one removed.
+    ``position`` rises along a file: a task reads a split from front to back,
+    so the split's start and the row's place in its task give the order.
     """
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(list(paths))
+    row = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     return raw.select(F.col("_metadata.file_path").alias("file_path"),
+                      O.line_position(F.col("_metadata.file_block_start"), row).alias("position"),
                       F.lit(None).cast("bigint").alias("line_no"),
                       L.strip_carriage_return("value").alias("line"))
 
@@ -63,6 +69,21 @@ def report_lines(lines: DataFrame, parser: str = "tenths", with_count: bool = Fa
     return S.report_from_values(summary, with_count=with_count, zero_seeded=zero_seeded)
 
 
+def ordered_report_lines(lines: DataFrame, parser: str = "tenths", with_count: bool = False,
+                         zero_seeded: bool = False, file: str = "file_path", position: str = "position") -> DataFrame:
+    """``report_lines`` with each station's first place (``place``: file, then position in it).
+
+    Places are found per file first, where they are single numbers, so the
+    aggregation over all lines needs no sort.
+    """
+    value, summarize, merge, report = (("tenths", S.summarize_tenths, S.merge_tenths, S.report_from_tenths) if parser == "tenths"
+                                       else ("value", S.summarize_values, S.merge_values, S.report_from_values))
+    first = F.min(F.when(F.col(value).isNotNull(), F.col(position))).alias("first")
+    per_file = summarize(M.measurements(lines, parser), [file, "station"], extra=[first]).where("n > 0")
+    summary = merge(per_file, extra=[F.min(F.struct(file, "first")).alias("place")])
+    return report(summary, with_count=with_count, zero_seeded=zero_seeded, keep=["place"])
+
+
 def parse_args(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="stationstats", description="Per-station min;mean;max report.")
     parser.add_argument("inputs", nargs="+", help="text files or folders, or the table folder with --table")
@@ -71,6 +92,7 @@ def parse_args(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--parser", choices=M.PARSERS, default="tenths")
     parser.add_argument("--with-count", action="store_true")
     parser.add_argument("--zero-seeded", action="store_true")
+    parser.add_argument("--in-order", action="store_true", help="stations in order of first appearance")
     parser.add_argument("--single-file", action="store_true")
     return parser.parse_args(argv)
 
@@ -84,7 +106,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         lines = T.reading_lines(spark, args.inputs[0])
     else:
         lines = text_lines(spark, args.inputs)
-    report = report_lines(lines, args.parser, args.with_count, args.zero_seeded)
-    rejected = M.rejected_lines(lines, args.parser)
+    if args.in_order:
+        place = ("file_id", "line_no") if args.table else ("file_path", "position")
+        report = ordered_report_lines(lines, args.parser, args.with_count, args.zero_seeded, *place)
+    else:
+        report = report_lines(lines, args.parser, args.with_count, args.zero_seeded)
+    rejected = M.rejected_lines(lines.drop("position"), args.parser)
     sinks.write_table(rejected, f"{args.out}/quarantine")
-    sinks.write_text_lines(report, f"{args.out}/report", single_file=args.single_file)
+    sinks.write_text_lines(report, f"{args.out}/report", single_file=args.single_file,
+                           order_by="place" if args.in_order else None)

@@ -27,6 +27,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .lines import col, value_field_of
+from .numbers import integral_div
 
 # Leading one-decimal prefix accepted by the default parser.  At most 17 integer digits after leading zeros, so the value
 # always fits DECIMAL(18,1) and BIGINT tenths.
@@ -36,8 +37,11 @@ STRICT_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 # Longest leading plain number that is not followed by an exponent marker.
 LENIENT_PREFIX = r"^([+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++))(?![eE])"
 
-# Decimal type of one exactly kept value that need not be whole tenths (12 integer digits, 18 decimals).
+# Decimal type of one exactly kept value below a billion that need not be whole tenths.
 EXACT_DECIMAL = "decimal(30,18)"
+# Larger values, of up to 20 integer digits, are kept as billions and the rest.
+WIDE_DECIMAL = "decimal(38,18)"
+BILLION = Decimal(10**9)
 
 
 def tenths_of_line(line: Column | str) -> Column:
@@ -55,9 +59,17 @@ def is_strict_number(value_field: Column | str) -> Column:
     return col(value_field).rlike(STRICT_NUMBER)
 
 
-def times_ten(exact: Column) -> Column:
-    """An exact decimal times 10, widened by two digits so nothing is rounded."""
-    return exact * F.lit(Decimal(10))
+def exact_parts(text: Column | str, value: Column | str) -> dict[str, Column]:
+    """The exact value of a plain number's text in two parts that can be summed without overflow.
+
+    ``billions`` is null for the usual small values, which cost nothing more
+    then; ``exact10`` is ten times the rest.  Both are null from 1e20 on.
+    ``value`` is the nearest double of the same text.
+    """
+    text, large = col(text), F.abs(col(value)) >= 1e9
+    wide = text.try_cast(WIDE_DECIMAL)
+    rest = F.when(large, (wide % BILLION).cast(EXACT_DECIMAL)).otherwise(text.try_cast(EXACT_DECIMAL))
+    return {"exact10": rest * F.lit(Decimal(10)), "billions": F.when(large, integral_div(wide, F.lit(BILLION))).cast("decimal(12,0)")}
 
 
 def lenient_text(value_field: Column | str) -> Column:
@@ -68,10 +80,3 @@ def lenient_text(value_field: Column | str) -> Column:
 def lenient_value_of(text: Column | str) -> Column:
     """Nearest double of a leading number found by ``lenient_text``; 0.0 when it is ''."""
     return F.coalesce(F.nullif(col(text), F.lit("")).try_cast("double"), F.lit(0.0))
-
-
-def lenient_exact10_of(text: Column | str) -> Column:
-    """Ten times the exact decimal of a leading number found by ``lenient_text`` (0 when '')."""
-    text = col(text)
-    exact = F.when(text == "", F.lit(0).cast(EXACT_DECIMAL)).otherwise(text.try_cast(EXACT_DECIMAL))
-    return times_ten(exact)

@@ -53,7 +53,7 @@ def parse_lines(lines: DataFrame, parser: str = "tenths", line: str = "line",
     Adds ``station``, ``reason`` and the parser's value columns:
 
     * tenths:  ``tenths`` BIGINT (value times 10);
-    * strict:  ``value`` DOUBLE and ``exact10`` (value times 10 as an exact decimal);
+    * strict:  ``value`` DOUBLE, and ``exact10`` and ``billions``, which hold it exactly (``parsers.exact_parts``);
     * lenient: the same as strict; a line with ``;`` is never rejected.
 
     ``keep_text`` keeps the cleaned line and the raw value field.
@@ -71,12 +71,12 @@ def parse_lines(lines: DataFrame, parser: str = "tenths", line: str = "line",
         df = df.withColumn("_ok", P.is_strict_number(v))
         ok = F.col("_ok")
         df = df.withColumn("value", F.when(ok, v.try_cast("double")))
-        df = df.withColumn("exact10", F.when(ok, P.times_ten(v.try_cast(P.EXACT_DECIMAL))))
+        df = df.withColumns(P.exact_parts(F.when(ok, v), "value"))
     else:
         df = df.withColumn("_lead", P.lenient_text(v))
         lead = F.col("_lead")
         df = df.withColumn("value", F.when(v.isNotNull(), P.lenient_value_of(lead)))
-        df = df.withColumn("exact10", F.when(v.isNotNull(), P.lenient_exact10_of(lead)))
+        df = df.withColumns(P.exact_parts(F.when(lead == "", "0").otherwise(lead), "value"))
     df = df.withColumn("reason", _reason("value")).drop("_ok", "_lead")
     if not keep_text:
         df = df.drop("value_text", line)

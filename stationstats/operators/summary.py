@@ -13,9 +13,10 @@ Two internal layouts exist:
   value's billions and rest are summed apart, as BIGINT, which is faster than
   decimals and has room for billions of the largest values per key.  The stored layout (``min_value``, ``max_value``
   DECIMAL(18,1), ``total`` DECIMAL(28,1), ``n``) converts to and from it.
-* **values** (``min_v``, ``max_v`` DOUBLE, ``sum10`` exact decimal of ten
-  times the total, ``sum_d`` DOUBLE, ``n``, ``n_exact``) for values with
-  arbitrary decimals, as the strict and lenient parsers produce.
+* **values** (``min_v``, ``max_v`` DOUBLE, the exact total as ``sum_b``
+  billions and ``sum10`` tenths, ``sum_d`` DOUBLE for values too large for
+  that, ``n``, ``n_exact``) for values with arbitrary decimals, as the strict
+  and lenient parsers produce.
 
 Every aggregation is a plain ``groupBy().agg()`` of built-in functions:
 Spark runs a partial aggregation before the shuffle, so a hot key costs one
@@ -35,6 +36,8 @@ TENTHS_STATE = ("min_t", "max_t", "sum_t", "n")
 TOTAL = "decimal(28,0)"
 #: Totals are added up in two BIGINT parts, of multiples of this number and of the rest.
 PART = 10**9
+#: The columns in which ``measurements.parse_lines`` keeps strict and lenient values exactly.
+EXACT_PARTS = ("exact10", "billions")
 STORED_COLUMNS = ("min_value", "max_value", "total", "n")
 STATS_COLUMNS = ("min_value", "mean_value", "max_value")
 
@@ -50,8 +53,8 @@ def summarize_tenths(df: DataFrame, keys: str | Sequence[str] = "station", tenth
     """One row per key: least, greatest and summed tenths and the count of non-null tenths."""
     t = F.col(tenths)
     summary = df.groupBy(*_keys(keys)).agg(
-        F.min(t).alias("min_t"), F.max(t).alias("max_t"), F.sum(N.integral_div(t, F.lit(PART))).alias("_high"), F.sum(t % PART).alias("_low"),
-        F.count(t).alias("n"), *extra)
+        F.min(t).alias("min_t"), F.max(t).alias("max_t"), F.sum(N.integral_div(t, F.lit(PART))).alias("_high"),
+        F.sum(t % PART).alias("_low"), F.count(t).alias("n"), *extra)
     total = (F.col("_high").cast(TOTAL) * PART + F.col("_low")).cast(TOTAL)
     return summary.select(*(total.alias("sum_t") if c == "_low" else F.col(f"`{c}`") for c in summary.columns if c != "_high"))
 
@@ -123,31 +126,42 @@ def report_from_tenths(df: DataFrame, key: str = "station", with_count: bool = F
 
 # ---------------------------------------------------------------- values layout
 
-def summarize_values(df: DataFrame, keys: str | Sequence[str] = "station", value: str = "value",
-                     exact10: str = "exact10", extra: Sequence[Column] = ()) -> DataFrame:
-    """Summary of DOUBLE values with an exact decimal total alongside (``sum10`` is ten times it)."""
-    v = F.col(value)
+def summarize_values(df: DataFrame, keys: str | Sequence[str] = "station", extra: Sequence[Column] = ()) -> DataFrame:
+    """Summary of DOUBLE values (``value``) with their exact total alongside, from ``EXACT_PARTS``."""
+    v, exact10 = F.col("value"), F.col("exact10")
     return df.groupBy(*_keys(keys)).agg(
-        F.min(v).alias("min_v"), F.max(v).alias("max_v"), F.sum(exact10).alias("sum10"),
-        F.sum(v).alias("sum_d"), F.count(v).alias("n"), F.count(exact10).alias("n_exact"), *extra)
+        F.min(v).alias("min_v"), F.max(v).alias("max_v"), F.sum("billions").alias("sum_b"), F.sum(exact10).alias("sum10"),
+        F.sum(F.when(exact10.isNull(), v)).alias("sum_d"), F.count(v).alias("n"), F.count(exact10).alias("n_exact"), *extra)
 
 
 def _with_mean(df: DataFrame) -> DataFrame:
-    """Add the rounded mean: ``_exact`` in tenths, or null where ``_rough`` (a double) has to do.
+    """Add the mean to one decimal, halves to even: ``_exact`` in tenths, or null where ``_rough`` (a double) has to do.
 
-    Values outside the exact decimal range fall back to the double sum,
-    which has no tenths left to round when it is large.
+    Doubles hold no tenths from about 1e15 on.  Only a station with a value of
+    1e20 or more has a mean that is not rounded from its exact total.
     """
-    plain = F.col("sum_d") / F.col("n")
+    n, whole, part, rest = F.col("n").cast("decimal(20,0)"), F.col("_whole"), F.col("_part"), F.col("_rest")
+    tenths = F.coalesce("sum10", F.lit(0))
+    billions = F.coalesce("sum_b", F.lit(0)).cast("decimal(25,0)") * F.lit(10 * PART).cast("decimal(11,0)")
+    # The total in tenths is _whole + _part with _part in [0, 1); dividing by n leaves _rest + _part.
+    df = df.withColumns({"_whole": (billions + F.floor(tenths)).cast("decimal(38,0)"), "_part": tenths - F.floor(tenths)})
+    df = df.withColumn("_rest", F.pmod(whole, n))
+    df = df.withColumn("_mean", ((whole - rest) / n).cast("decimal(38,0)"))
+    twice = (rest + part) * 2
+    df = df.withColumn("_mean", F.col("_mean") + F.when(twice > n, 1).when(twice == n, F.pmod("_mean", F.lit(2))).otherwise(0))
+    plain = (F.coalesce("sum_d", F.lit(0.0)) + whole.cast("double") / 10) / F.col("n")
     rough = F.when(F.abs(plain) < 1e15, F.rint(plain * 10) / 10).otherwise(plain) + F.lit(0.0)
-    return df.withColumns({"_exact": F.when(F.col("n_exact") == F.col("n"), N.half_even_tenths("sum10", "n")), "_rough": rough})
+    exact = F.col("n_exact") == F.col("n")
+    return df.withColumns({"_exact": F.when(exact & (F.abs("_mean") < 10**16), F.col("_mean").cast("bigint")),
+                           "_rough": F.when(exact, F.col("_mean").cast("double") / 10).otherwise(rough)})
 
 
-def merge_values(df: DataFrame, keys: str | Sequence[str] = "station") -> DataFrame:
+def merge_values(df: DataFrame, keys: str | Sequence[str] = "station", extra: Sequence[Column] = ()) -> DataFrame:
     """Merge values summaries: outer extremes, summed totals and counts."""
+    totals = {"sum_b": "decimal(22,0)", "sum10": "decimal(38,18)", "sum_d": "double", "n": "bigint", "n_exact": "bigint"}
     return df.groupBy(*_keys(keys)).agg(
         F.min("min_v").alias("min_v"), F.max("max_v").alias("max_v"),
-        *(F.sum(c).alias(c) for c in ("sum10", "sum_d", "n", "n_exact")))
+        *(F.sum(c).cast(kind).alias(c) for c, kind in totals.items()), *extra)
 
 
 def stats_from_values(df: DataFrame, keys: str | Sequence[str] = "station", zero_seeded: bool = False,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import numbers as N
 from ..operators import measurements as M
+from ..operators import summary as S
 from ..sources import sinks
 from ..sources import tables as T
 from . import workspace
@@ -39,7 +40,7 @@ def parsed_apart(spark: SparkSession, lines: DataFrame, out_dir: str, parser: st
     and line.  Each task writes its rows straight to the two folders, without a shuffle.
     """
     parsed = M.parse_lines(lines, parser, keep_text=True)
-    values = ["tenths"] if parser == "tenths" else ["value", "exact10"]
+    values = ["tenths"] if parser == "tenths" else ["value", *S.EXACT_PARTS]
     rejected = F.col("reason").isNotNull()
     rows = parsed.select("file_id", "line_no", "station", *values, "reason", F.when(rejected, F.col("line")).alias("line"),
                          F.when(rejected, QUARANTINE).otherwise(MEASUREMENTS).alias("table"))

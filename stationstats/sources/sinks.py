@@ -14,23 +14,27 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def text_output(df: DataFrame, column: str = "report", single_file: bool = False) -> DataFrame:
+def text_output(df: DataFrame, column: str = "report", single_file: bool = False, order_by: str | None = None) -> DataFrame:
     """The rows ``write_text_lines`` writes: ``column`` alone, in one partition when ``single_file``.
 
     One partition is reached by a shuffle of the (already small) report.
     ``coalesce(1)`` would instead pull the whole stage that produces the
     report, such as the final aggregation over every map task's partial
-    summaries, into one task.  Without ``single_file``, row order inside
-    each part follows the DataFrame; the shuffle does not keep it, so
-    ordered reports are written without it.
+    summaries, into one task.  With ``order_by`` the lines are in that
+    order, over all parts; otherwise the row order inside each part follows
+    the DataFrame, unless ``single_file`` shuffles it.
     """
-    out = df.select(column)
-    return out.repartition(1) if single_file else out
+    if single_file:
+        df = df.repartition(1)
+    if order_by:
+        df = df.sortWithinPartitions(order_by) if single_file else df.orderBy(order_by)
+    return df.select(column)
 
 
-def write_text_lines(df: DataFrame, path: str, column: str = "report", single_file: bool = False) -> None:
+def write_text_lines(df: DataFrame, path: str, column: str = "report", single_file: bool = False,
+                     order_by: str | None = None) -> None:
     """Write one text line per row of ``column``, replacing earlier output (see ``text_output``)."""
-    text_output(df, column, single_file).write.mode("overwrite").option("lineSep", "\n").text(path)
+    text_output(df, column, single_file, order_by).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def read_text_report(spark: SparkSession, path: str, column: str = "report") -> DataFrame:

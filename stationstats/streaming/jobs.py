@@ -133,7 +133,10 @@ def run_text_stats(lines: DataFrame, out_dir: str, checkpoint: str,
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = M.parse_lines(batch, "strict", keep_text=True).persist()
+        parsed = M.parse_lines(batch, "strict", keep_text=True)
+        # A number too large for a double, such as 1e999, reads as infinite.
+        reason = F.coalesce("reason", F.when(F.abs("value") == float("inf"), M.BAD_VALUE))
+        parsed = parsed.withColumn("reason", reason).persist()
         parsed.where(F.col("reason").isNotNull()).select("file_path", "reason", "line") \
             .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
         summary = S.summarize_values(parsed.where(F.col("reason").isNull()))

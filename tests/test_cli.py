@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from stationstats import cli
 from stationstats.plans import reports
 
@@ -58,3 +60,23 @@ def test_counts_and_zero_seeded_extremes_with_the_lenient_parser(spark, scratch)
     cli.main([land(scratch), "--out", out, "--parser", "lenient", "--with-count", "--zero-seeded"], spark)
     assert read_report(spark, out) == sorted(
         ["Oslo;-3.2;0.8;4.6 - 3", "Lima;0;19.7;21 - 2", "São Paulo;0;25;25 - 1", "Nuuk;-12.5;-10;0 - 2"])
+
+
+@pytest.mark.parametrize("parser", ["tenths", "strict"])
+def test_stations_in_order_of_first_appearance(spark, scratch, parser):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "24")
+    try:
+        # By name, more/two.txt comes before one.txt.
+        cli.main([land(scratch), "--out", f"{scratch}/out", "--in-order", "--single-file", "--parser", parser], spark)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    lines = [r.value for r in spark.read.text(f"{scratch}/out/report").collect()]
+    assert lines == ["Nuuk;-12.5;-10;-7.5", "Lima;18.4;19.7;21", "Oslo;-3.2;0.8;4.6", "São Paulo;25;25;25"]
+
+
+def test_table_in_order_equals_numbered_stations(spark, scratch, small_dir):
+    cli.main([small_dir, "--table", "--out", f"{scratch}/out", "--in-order", "--zero-seeded"], spark)
+    parts = sorted(f for f in os.listdir(f"{scratch}/out/report") if f.startswith("part-"))
+    found = [line for part in parts for line in open(f"{scratch}/out/report/{part}", encoding="utf-8").read().split("\n")[:-1]]
+    expected = reports.file_to_report_compat(spark, small_dir, f"{scratch}/job").orderBy("position").collect()
+    assert found == [r.report for r in expected]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 
 from stationstats.operators import measurements as M
@@ -69,3 +71,16 @@ def test_jobs_replace_and_resume_their_own_output(spark, small_dir):
 
 def test_readings_are_deduplicated_without_sorting(spark, small_dir):
     assert "SortAggregate" not in plan_text(readings.station_stats_readings(spark, small_dir))
+
+
+@pytest.mark.parametrize("parser,large", [("strict", "1e17"), ("strict", "1e19"), ("lenient", "1" + "0" * 17)])
+def test_means_are_exact_in_any_order(spark, parser, large):
+    for values in itertools.permutations([large, "0.9", f"-{large}"]):
+        rows = landed(spark, *(f"A;{v}" for v in values), "B;-0.25", "B;-0.25", "C;-0.15", "C;-0.35", "D;1234567890123.25", "D;1234567890123.25")
+        found = {r.station: r.mean_value for r in lines.values_stats_of(rows, parser).collect()}
+        assert found == {"A": 0.3, "B": -0.2, "C": -0.2, "D": 1234567890123.2}
+
+
+def test_value_beyond_the_exact_range_keeps_the_rest(spark):
+    rows = landed(spark, "A;1e25", "A;0.9", "A;-1e25")
+    assert lines.values_stats_of(rows, "strict").first().mean_value == 0.3
