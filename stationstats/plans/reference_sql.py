@@ -369,3 +369,59 @@ fences AS (
 SELECT file_id, line_no, station, tenths / 10.0 AS value, low / 10.0 AS low_fence, high / 10.0 AS high_fence
 FROM valid JOIN fences USING (station) WHERE tenths < low OR tenths > high
 """
+
+# Percentile p of n ascending values lies at position 1 + (n - 1) p / 100, linear between neighbours.
+STATION_PERCENTILES_SQL = _LINES + """,
+sorted AS (SELECT station, count(*) AS n, list(tenths ORDER BY tenths) AS v FROM valid GROUP BY station)
+SELECT station, n, """ + ", ".join(
+    f"(v[1 + (n - 1) * {p} // 100] * (100 - (n - 1) * {p} % 100) + v[least(n, 2 + (n - 1) * {p} // 100)] * ((n - 1) * {p} % 100)) / 1000.0::DOUBLE AS {name}"
+    for name, p in (("p10", 10), ("median", 50), ("p90", 90))) + " FROM sorted"
+
+# Files with a valid line, numbered by arrival; each pair of neighbours in a station's files that leaves some out.
+STATION_SILENCES_SQL = _LINES + """,
+numbered AS (
+  SELECT file_id, arrived_at, row_number() OVER (ORDER BY arrived_at, file_id) AS number
+  FROM line_files WHERE file_id IN (SELECT file_id FROM valid)
+),
+sent AS (SELECT DISTINCT station, number FROM valid JOIN numbered USING (file_id)),
+gaps AS (SELECT station, number, lead(number) OVER (PARTITION BY station ORDER BY number) AS next_number FROM sent)
+SELECT station, a.file_id AS last_file_id, b.file_id AS next_file_id,
+       coalesce(next_number, (SELECT max(number) + 1 FROM numbered)) - gaps.number - 1 AS n_files,
+       (epoch_us(coalesce(b.arrived_at, (SELECT max(arrived_at) FROM numbered))) - epoch_us(a.arrived_at)) / 1000000.0::DOUBLE / 3600 AS hours
+FROM gaps JOIN numbered a ON a.number = gaps.number LEFT JOIN numbered b ON b.number = next_number
+WHERE n_files > 0
+"""
+
+# The test statistic of every cut from the means on both sides, to nine digits.
+SENSOR_SHIFTS_SQL = _LINES + """,
+series AS (
+  SELECT station, file_id, arrived_at, sum(tenths)::DOUBLE / (10 * count(*)) AS x
+  FROM valid JOIN line_files USING (file_id) GROUP BY station, file_id, arrived_at
+),
+scaled AS (
+  SELECT *, (x - avg(x) OVER s) / stddev_samp(x) OVER s AS z, count(*) OVER s AS m
+  FROM series WHERE station IN (SELECT station FROM series GROUP BY station HAVING min(x) < max(x)) WINDOW s AS (PARTITION BY station)
+),
+cuts AS (
+  SELECT station, m, row_number() OVER upto AS k, lead(file_id) OVER (PARTITION BY station ORDER BY arrived_at, file_id) AS shift_file_id,
+         avg(z) OVER upto AS a, avg(z) OVER beyond AS b, avg(x) OVER beyond - avg(x) OVER upto AS shift
+  FROM scaled
+  WINDOW upto AS (PARTITION BY station ORDER BY arrived_at, file_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         beyond AS (PARTITION BY station ORDER BY arrived_at, file_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+),
+tests AS (SELECT *, k * a * a + (m - k) * b * b AS t, max(k * a * a + (m - k) * b * b) OVER (PARTITION BY station) AS largest FROM cuts WHERE k < m)
+SELECT station, m AS n_files, shift_file_id, shift, largest AS statistic
+FROM tests WHERE t >= largest * (1 - 5e-10) QUALIFY row_number() OVER (PARTITION BY station ORDER BY k) = 1
+"""
+
+# Each value above or below everything its station sent before.
+RECORD_ALERTS_SQL = _LINES + """,
+earlier AS (
+  SELECT file_id, line_no, station, tenths, max(tenths) OVER before AS high, min(tenths) OVER before AS low
+  FROM valid JOIN line_files USING (file_id)
+  WINDOW before AS (PARTITION BY station ORDER BY arrived_at, file_id, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT file_id, line_no, station, CASE WHEN tenths > high THEN 'high' ELSE 'low' END AS kind, tenths / 10.0::DOUBLE AS value,
+       CASE WHEN tenths > high THEN high ELSE low END / 10.0::DOUBLE AS previous
+FROM earlier WHERE tenths > high OR tenths < low
+"""

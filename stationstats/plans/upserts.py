@@ -115,6 +115,20 @@ def read_measurements(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(committed, "version", "left_semi").drop("version")
 
 
+def pending_files(spark: SparkSession, files: DataFrame, root: str, arrived_by=None, max_files: int | None = None) -> DataFrame:
+    """The file_ids of ``files`` that no committed version of ``root`` has applied, fixed for the run."""
+    workspace.shared_root(spark)
+    manifest = files.select("file_id", "arrived_at")
+    if arrived_by is not None:
+        manifest = manifest.where(F.col("arrived_at") <= F.lit(arrived_by))
+    applied = _applied(spark, root)
+    if applied is not None:
+        manifest = manifest.join(applied.withColumnRenamed("applied_id", "file_id"), "file_id", "left_anti")
+    if max_files is not None:
+        manifest = manifest.orderBy("arrived_at", "file_id").limit(max_files)
+    return manifest.select("file_id").checkpoint(eager=True)
+
+
 def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str,
                      arrived_by=None, max_files: int | None = None) -> DataFrame:
     """One scheduled run: ingest the files not yet ingested; return the stored summary.
@@ -126,16 +140,7 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, ro
     summary and then commits the list of files.  Empty files are recorded
     like the others and change nothing.
     """
-    workspace.shared_root(spark)
-    manifest = files.select("file_id", "arrived_at")
-    if arrived_by is not None:
-        manifest = manifest.where(F.col("arrived_at") <= F.lit(arrived_by))
-    applied = _applied(spark, root)
-    if applied is not None:
-        manifest = manifest.join(applied.withColumnRenamed("applied_id", "file_id"), "file_id", "left_anti")
-    if max_files is not None:
-        manifest = manifest.orderBy("arrived_at", "file_id").limit(max_files)
-    pending = manifest.select("file_id").checkpoint(eager=True)
+    pending = pending_files(spark, files, root, arrived_by, max_files)
     current = current_summary(spark, root)
     if pending.isEmpty():
         return current if current is not None else spark.createDataFrame([], SUMMARY_SCHEMA)

@@ -34,6 +34,7 @@ from ..functions import numbers as N
 from ..operators import measurements as M
 from ..operators import summary as S
 from ..plans import readings as PR
+from ..plans import sensors as PN
 from ..plans import summaries as PS
 from ..sources import sinks
 
@@ -109,9 +110,10 @@ def run_ingest_tenths(lines: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_committed(spark, out_dir: str, table: str = "measurements") -> DataFrame:
-    """Rows of ``table`` ("measurements" or "quarantine") from committed micro-batches only."""
+    """Rows of ``table`` ("measurements", "quarantine" or "alerts") from committed micro-batches only."""
     schemas = {"measurements": "file_id bigint, line_no bigint, station string, value decimal(18,1)",
-               "quarantine": "file_id bigint, line_no bigint, reason string, line string"}
+               "quarantine": "file_id bigint, line_no bigint, reason string, line string",
+               "alerts": "file_id bigint, line_no bigint, station string, kind string, value double, previous double"}
     markers = spark.read.schema("ok boolean, version bigint").parquet(f"{out_dir}/committed/published")
     committed = markers.select(F.col("version").alias("batch_id"))
     rows = spark.read.schema(schemas[table] + ", batch_id bigint").parquet(f"{out_dir}/{table}")
@@ -165,6 +167,32 @@ def run_file_audit(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint:
     return _start(counts, "complete", checkpoint, publish, trigger)
 
 
+def run_record_alerts(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint: str,
+                      trigger: str | dict = "availableNow") -> StreamingQuery:
+    """Append an alert for every record high or low of a station; read them with ``read_committed(..., "alerts")``.
+
+    Files have to land in order of ``arrived_at`` and ``file_id`` of ``files``;
+    within a micro-batch they are put in that order.  The records so far are a
+    published version per micro-batch.  A replayed batch starts from the same
+    earlier version and rewrites its own alerts, so each appears once.
+    """
+    versions = sinks.Publisher(f"{out_dir}/records")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        measured = M.measurements(batch).where("tenths is not null").persist()
+        records = sinks.read_published(spark, f"{out_dir}/records", version=batch_id - 1) if batch_id > 0 else None
+        alerts = PN.record_alerts_of(measured, files, records)
+        alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts/batch_id={batch_id}")
+        current = measured.select("station", F.col("tenths").alias("high"), F.col("tenths").alias("low"))
+        if records is not None:
+            current = current.unionByName(records)
+        versions.publish(current.groupBy("station").agg(F.max("high").alias("high"), F.min("low").alias("low")), batch_id)
+        measured.unpersist()
+        sinks.publish(spark.range(1).selectExpr("true AS ok"), f"{out_dir}/committed", batch_id)
+    return _start(lines, "append", checkpoint, write, trigger)
+
+
 # ---------------------------------------------------------------- typed readings
 
 def readings_state(readings: DataFrame) -> DataFrame:

@@ -10,15 +10,15 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, normalized
-from stationstats.plans import history, ingest, lines, readings, reports, rollups, summaries, upserts
+from stationstats.plans import history, ingest, lines, percentiles, readings, reports, rollups, sensors, summaries, upserts
 from stationstats.plans import reference_sql as sql
 from stationstats.sources import tables
 
 WRITERS = {"per_file_summary", "merge_file_summaries", "file_to_report", "file_to_report_with_count",
            "file_to_report_compat", "file_to_report_strict", "file_to_report_lenient", "per_file_report",
            "readings_report", "summary_report", "ingest_tenths", "ingest_strict", "ingest_lenient",
-           "per_batch_summary_readings", "incremental_file_ingest", "text_file_reports", "report_history"}
-
+           "per_batch_summary_readings", "incremental_file_ingest", "text_file_reports", "report_history",
+           "station_percentiles"}
 
 
 def text_file_reports(spark, base_dir, out_dir):
@@ -60,6 +60,8 @@ CASES = [
     ("gateway_month_rollup", rollups.gateway_month_rollup, sql.GATEWAY_MONTHS_SQL),
     ("report_history", history.report_history, sql.REPORT_HISTORY_SQL),
     ("suspect_readings", history.suspect_readings, sql.SUSPECT_READINGS_SQL),
+    ("station_percentiles", percentiles.station_percentiles, sql.STATION_PERCENTILES_SQL),
+    ("station_silences", sensors.station_silences, sql.STATION_SILENCES_SQL),
     ("text_file_reports", text_file_reports, sql.TEXT_FILE_REPORTS_SQL),
     ("incremental_file_ingest", upserts.incremental_file_ingest, sql.KEY_SUMMARY_LINES_SQL),
 ]
