@@ -131,6 +131,19 @@ def test_exact_duplicates_with_and_without_collisions(spark, corpus, hashed):
     assert all(r.kept == (r.doc_id == r.keep_id) for r in found) and len(found) == len(rows)
 
 
+@pytest.mark.parametrize("hashed", [exact_duplicates.content_hash, lambda text: F.unhex(F.substring(F.md5(text), 1, 1))])
+def test_large_groups_of_copies_are_dealt_over_tasks(spark, monkeypatch, hashed):
+    monkeypatch.setattr(exact_duplicates, "SALTS", 4)
+    monkeypatch.setattr(exact_duplicates, "LARGE_GROUPS", 2)
+    texts = ["the same"] * 40 + ["the\t same"] * 10 + ["another"] * 20 + [f"number {k}" for k in range(30)] + ["twice", "twice", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_duplicates.exact_duplicate_groups(docs, Staging(spark, "t"), hashed).collect()}
+    same = {}
+    for i, text in enumerate(texts):
+        same.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text or ""), []).append(i)
+    assert found == {i: (ids[0], len(ids), i == ids[0]) for ids in same.values() for i in ids}
+
+
 def test_contamination_equals_all_windows(spark, corpus):
     rows, docs = corpus
     items = [(1, " ".join(rows[2][1].split(" ")[8:40]).upper()), (2, "Changed!"), (3, None), (4, "; ;"), (None, "ab"), (5, rows[0][1]), (5, rows[0][1])]
