@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stationstats.llm.groups import in_block_pairs, whole_units
 from stationstats.llm.hashing import STEP, mixed, texts
 from stationstats.llm.staging import Staging
+from stationstats.llm.suffixes import previous_factors
 
 #: Strings of this many bytes count as repeated.
 LENGTH = 100
@@ -114,25 +115,6 @@ def _marks(table: pa.Table, chosen: np.ndarray, compare: np.ndarray) -> pa.Recor
     return found.combine_chunks().to_batches()[0] if found.num_rows else pa.RecordBatch.from_pylist([], found.schema)
 
 
-def repeated_starts(data: np.ndarray, groups: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Those of ``starts`` where a string of LENGTH bytes begins that also begins at an earlier start of the same group.
-
-    Suffixes are ordered by their first LENGTH bytes with prefix doubling.
-    Suffixes that agree that far stand next to each other, by position, so
-    the previous smaller position in this order is an earlier match: the
-    longest previous factor there has LENGTH bytes or more.
-    """
-    if len(data) < LENGTH:
-        return starts[:0]
-    rank = np.ndarray(len(data) - 7, ">u8", data.tobytes(), strides=(1,)).astype(np.uint64)
-    rank = np.unique(rank, return_inverse=True)[1]
-    for ahead in (8, 16, 32, LENGTH - 64):
-        rank = np.unique(rank[:-ahead] * np.int64(len(data)) + rank[ahead:], return_inverse=True)[1]
-    rank = rank[starts] * np.int64(groups[-1] + 1) + groups[starts]
-    order = np.argsort(rank, kind="stable")
-    return np.sort(starts[order[1:]][rank[order[1:]] == rank[order[:-1]]])
-
-
 def _repeated_in_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, edges in whole_units(batches):
         unit = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
@@ -145,7 +127,7 @@ def _repeated_in_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         # Strings that reach into the next stretch don't exist in any text.
         inside = np.nonzero(offset <= sizes[owner] - LENGTH)[0]
-        at = repeated_starts(np.frombuffer(b"".join(parts), np.uint8), unit[owner], inside)
+        at = inside[previous_factors(np.frombuffer(b"".join(parts), np.uint8), unit[owner], inside, LENGTH) >= LENGTH]
         if len(at):
             new = np.append(True, (np.diff(at) != 1) | (np.diff(owner[at]) != 0))
             firsts = np.nonzero(new)[0]
@@ -191,8 +173,8 @@ def without_repeated_text(docs: DataFrame, staging: Staging) -> DataFrame:
     Every string is filed under its anchor, the least hash of its 32-byte
     parts, so equal strings meet.  Neighbouring strings with one anchor form
     a stretch; later copies of a whole stretch are found by hash.  Where
-    stretches of an anchor differ, their suffixes are sorted, and previous
-    factors of 100 bytes or more show what repeats.
+    stretches of an anchor differ, their longest previous factors are found:
+    strings repeat where these have 100 bytes or more.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
