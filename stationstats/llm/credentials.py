@@ -24,8 +24,9 @@ STATES = len(ALPHABET) + 1
 #: Texts whose ordinary words are learned from, and random strings of each form, at most.
 TRAINING_TEXTS = 2_000
 RANDOM_STRINGS = 4_000
-#: Least log-likelihood ratio per character of a secret.
-LEAST_RATIO = 1.0
+#: Least log-likelihood ratio per character of a secret.  Random keys of 20 characters have 5 or more as a rule,
+#: names in programs and paths seldom more than 2.
+LEAST_RATIO = 2.5
 #: Character pairs in a stretch that is judged by itself: those of the shortest candidate.
 STRETCH = 19
 
@@ -76,7 +77,9 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     share = TRAINING_TEXTS / max(docs.count(), 1)
     some = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
     words = some.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), 0)).alias("word"))
-    words = words.select(F.explode(F.array("word", *(F.concat_ws(mark, "word", "word") for mark in "_-=/"))).alias("value"))
+    title, upper = F.initcap("word"), F.upper("word")
+    words = words.select(F.explode(F.array("word", *(F.concat_ws(mark, "word", "word") for mark in "_-=/"), F.concat(title, title),
+                                           F.concat_ws("_", upper, upper))).alias("value"))
     digest = F.sha2(F.col("id").cast("string"), 256)
     keys = docs.sparkSession.range(RANDOM_STRINGS).select(F.explode(F.array(
         F.substring(digest, 1, 40), F.upper(F.substring(digest, 1, 40)), F.base64(F.unhex(digest)))).alias("value"))
