@@ -4,7 +4,7 @@ Two jobs maintain a summary table (station, min_value, max_value, total, n)
 that is never rebuilt from scratch:
 
 ``apply_batch_summaries``  folds stored per-batch summaries into it, one
-    batch at a time in batch_id order.
+    batch after the other in batch_id order, and keeps what each has changed.
 ``ingest_new_files``       a scheduled job: each run takes the landed files
     not yet ingested, appends their typed rows to the measurement table and
     folds their per-station summary into the stored one.
@@ -25,9 +25,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators import summary as S
 from ..sources import sinks
 from ..sources import tables as T
 from ..sources import versioned as V
@@ -63,36 +64,62 @@ def _applied(spark: SparkSession, root: str) -> DataFrame | None:
 
 # ---------------------------------------------------------------- batch summaries
 
-def apply_batch_summaries(spark: SparkSession, summaries: DataFrame, root: str,
-                          batches_per_step: int = 1) -> DataFrame:
+def after_each_batch(current: DataFrame | None, batches: DataFrame) -> DataFrame:
+    """The summary row that each batch leaves for each of its stations, applied in batch_id order.
+
+    Rows of ``current`` come first, with a null batch_id.  ``latest`` marks
+    the last row of each station, which are the table after all batches.
+    """
+    rows = S.tenths_from_stored(batches, ["batch_id", "station"])
+    if current is not None:
+        rows = S.tenths_from_stored(current.withColumn("batch_id", F.lit(None).cast("bigint")), ["batch_id", "station"]).unionByName(rows)
+    in_order = Window.partitionBy("station").orderBy(F.asc_nulls_first("batch_id"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = rows.select(
+        "batch_id", "station", F.min("min_t").over(so_far).alias("min_t"), F.max("max_t").over(so_far).alias("max_t"),
+        F.sum("sum_t").over(so_far).cast(S.TOTAL).alias("sum_t"), F.sum("n").over(so_far).alias("n"),
+        F.lead(F.lit(True)).over(in_order).isNull().alias("latest"))
+    return S.stored_from_tenths(running, ["batch_id", "station", "latest"])
+
+
+def apply_batch_summaries(spark: SparkSession, summaries: DataFrame, root: str, commits: int = 4) -> DataFrame:
     """Upsert every batch of ``summaries`` not yet applied, in batch_id order; return the table.
 
     Copies of a (batch_id, station) row count once.  The pending batches are
-    staged once, partitioned by batch_id, so each step reads only its own
-    batch.  The list of pending batch ids (one row per batch) is the only
-    thing brought to the driver.  ``batches_per_step`` > 1 folds several
-    consecutive batches per commit, which gives the same table with fewer
-    versions.
+    staged once and applied in up to ``commits`` steps of about equal size,
+    so the number of jobs doesn't grow with the number of batches and a run
+    that stops loses one step at most.  Each step stores the row that every
+    batch leaves for every station it has (``changes/version=<k>``, see
+    ``after_each_batch``), then the table after its last batch, and then
+    records its batches as applied.
     """
     distinct = PS.distinct_summaries(summaries)
     applied = _applied(spark, root)
-    pending = distinct if applied is None else distinct.join(
-        applied.withColumnRenamed("applied_id", "batch_id"), "batch_id", "left_anti")
-    batch_ids = [r[0] for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
+    pending = distinct.where("batch_id is not null")
+    if applied is not None:
+        pending = pending.join(applied.withColumnRenamed("applied_id", "batch_id"), "batch_id", "left_anti")
+    staged_path = f"{root}/staged/{uuid.uuid4().hex[:12]}"
+    sinks.write_table(pending.repartitionByRange("batch_id"), staged_path)
+    staged = spark.read.schema(pending.schema).parquet(staged_path)
+    shares = [k / commits for k in range(1, commits)]
+    cuts, last = staged.agg(F.percentile_approx("batch_id", shares) if shares else F.array(), F.max("batch_id")).first()
     current = current_summary(spark, root)
-    if not batch_ids:
+    if last is None:
         return current if current is not None else upsert(None, distinct.limit(0))
-    staged_path = f"{root}/staged/{uuid.uuid4().hex[:12]}"
-    sinks.write_table(pending, staged_path, partition_by=["batch_id"])
-    staged = spark.read.parquet(staged_path)
     version = V.latest_version(spark, root)
     version = -1 if version is None else version
-    for start in range(0, len(batch_ids), batches_per_step):
-        step = batch_ids[start:start + batches_per_step]
-        delta = staged.where(F.col("batch_id").isin(step))
+    ends = [*sorted({cut for cut in cuts if cut < last}), last]
+    for after, end in zip([None, *ends], ends):
+        step = staged.where(F.col("batch_id") <= end)
+        if after is not None:
+            step = step.where(F.col("batch_id") > after)
         version += 1
-        V.write_version(upsert(current, delta), root, version)
-        V.commit(spark, root, version, spark.createDataFrame([(b,) for b in step], "applied_id bigint"))
+        changes_path = f"{root}/changes/version={version}"
+        changes = after_each_batch(current, step)
+        sinks.write_table(changes, changes_path)
+        table = spark.read.schema(changes.schema).parquet(changes_path).where("latest")
+        V.write_version(table.select(*SUMMARY_COLUMNS), root, version)
+        V.commit(spark, root, version, step.select(F.col("batch_id").alias("applied_id")).distinct())
         current = V.read_version(spark, root, version, SUMMARY_SCHEMA)
     return current
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from conftest import normalized
@@ -28,6 +30,26 @@ def test_batch_upsert_equals_merge_and_reapplying_changes_nothing(spark, small_d
     assert applied.count() == applied.select("applied_id").distinct().count()
 
 
+def test_many_batches_take_few_commits_and_keep_the_row_each_has_left(spark, scratch):
+    rows = [(b, f"S{b % 3}", Decimal(b % 7 - 3), Decimal(b % 11), Decimal(b), 1 + b % 2) for b in range(60)]
+    rows += [(5, "S9", None, None, None, 0)]
+    batches = spark.createDataFrame(rows, "batch_id bigint, station string, min_value decimal(18,1), max_value decimal(18,1), total decimal(28,1), n bigint")
+    U.apply_batch_summaries(spark, batches.where("batch_id < 10"), scratch)
+    before = V.latest_version(spark, scratch)
+    table = U.apply_batch_summaries(spark, batches, scratch)
+    assert normalized(table.collect()) == normalized(PS.merge_summaries_of(batches).collect())
+    assert V.latest_version(spark, scratch) - before <= 4
+    assert V.read_log(spark, scratch).where("applied_id is not null").count() == 60
+
+    changes = spark.read.parquet(f"{scratch}/changes").where("batch_id is not null")
+    left = {(r.batch_id, r.station): (r.min_value, r.max_value, r.total, r.n) for r in changes.collect()}
+    assert len(left) == changes.count() == len(rows)
+    for batch, station, *_ in rows[:60]:
+        own = [r for r in rows if r[1] == station and r[0] <= batch]
+        assert left[batch, station] == (min(r[2] for r in own), max(r[3] for r in own), sum(r[4] for r in own), sum(r[5] for r in own))
+    assert left[5, "S9"] == (None, None, None, 0)
+
+
 def test_a_commit_record_is_written_in_parts(spark, scratch):
     V.commit(spark, scratch, 0, spark.range(0, 1000, 1, 4).withColumnRenamed("id", "applied_id"))
     log = V.read_log(spark, scratch).where(F.col("applied_id").isNotNull())
