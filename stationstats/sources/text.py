@@ -45,6 +45,7 @@ from ..functions import parsers as P
 from ..plans import workspace
 
 SPLIT_BROADCAST_BYTES = 64 * 1024 * 1024
+STAGED_BLOCK_BYTES = 8 * 1024 * 1024
 # Bytes of a split-table row besides its path: block start, first row id, lines before.
 SPLIT_ROW_BYTES = 24
 
@@ -53,14 +54,8 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def read_text_lines(spark: SparkSession, paths: str | Sequence[str], broadcast_bytes: int = SPLIT_BROADCAST_BYTES,
-                    recursive: bool = False, stage_dir: str | None = None) -> DataFrame:
-    """One row per line: ``file_path`` (as Spark reports it), 1-based ``line_no``, ``line``.
-
-    ``recursive`` reads every file below the given folders.  ``stage_dir``
-    receives the scanned lines (default: a fresh folder below the session's
-    checkpoint folder, which on a cluster is shared storage).
-    """
+def _staged_lines(spark: SparkSession, paths: str | Sequence[str], recursive: bool, stage_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """The lines as scanned, and one row per split: file_path, block_start, its first row id and the lines before it."""
     stage_dir = stage_dir or workspace.fresh_dir(spark, "text_lines")
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(recursive).lower())
     scanned = (reader.text(_as_list(paths))
@@ -68,20 +63,36 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], broadcast_b
                        F.col("_metadata.file_block_start").alias("block_start"),
                        F.monotonically_increasing_id().alias("_row_id"),
                        L.strip_carriage_return("value").alias("line")))
-    scanned.write.mode("overwrite").parquet(stage_dir)
+    # Spark packs small and large files unevenly; small row groups let later scans divide the lines evenly.
+    scanned.write.mode("overwrite").option("parquet.block.size", STAGED_BLOCK_BYTES).parquet(stage_dir)
     raw = spark.read.parquet(stage_dir)
     splits = raw.groupBy("file_path", "block_start").agg(
         F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_rows"))
     per_file = Window.partitionBy("file_path").orderBy("block_start")
-    splits = splits.select(
+    return raw, splits.select(
         "file_path", "block_start", "_first_id",
         (F.sum("_rows").over(per_file) - F.col("_rows")).alias("_before")).checkpoint(eager=True)
+
+
+def _numbered(raw: DataFrame, splits: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """The lines with all columns of their split and ``line_no``."""
     size = splits.select(F.sum(F.octet_length("file_path") + SPLIT_ROW_BYTES)).first()[0] or 0
     if size <= broadcast_bytes:
         splits = F.broadcast(splits)
-    numbered = raw.join(splits, ["file_path", "block_start"])
     line_no = (F.col("_before") + F.col("_row_id") - F.col("_first_id") + 1).cast("bigint")
-    return numbered.select("file_path", line_no.alias("line_no"), "line")
+    return raw.join(splits, ["file_path", "block_start"]).withColumn("line_no", line_no)
+
+
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str], broadcast_bytes: int = SPLIT_BROADCAST_BYTES,
+                    recursive: bool = False, stage_dir: str | None = None) -> DataFrame:
+    """One row per line: ``file_path`` (as Spark reports it), 1-based ``line_no``, ``line``.
+
+    ``recursive`` reads every file below the given folders.  ``stage_dir``
+    receives the scanned lines (default: a fresh folder below the session's
+    checkpoint folder, which on a cluster is shared storage).
+    """
+    raw, splits = _staged_lines(spark, paths, recursive, stage_dir)
+    return _numbered(raw, splits, broadcast_bytes).select("file_path", "line_no", "line")
 
 
 def root_prefix(root: str) -> str:
@@ -101,19 +112,17 @@ def read_landed_files(spark: SparkSession, root: str, manifest: DataFrame,
     ``manifest`` needs ``file_id`` and ``path`` (relative to ``root``); files
     under ``root`` that it does not list are left out.  Spark's readers skip
     files whose name begins with ``_`` or ``.``, so listing one is an error.
-    The manifest has one
-    row per file, so Spark broadcasts it while it is below the broadcast
-    threshold and shuffles otherwise.
     """
     hidden = manifest.where(F.substring_index("path", "/", -1).rlike("^[_.]")).select("path").first()
     if hidden:
         raise ValueError(f"{hidden[0]!r} can't be read: its name begins with '_' or '.'")
     prefix = root_prefix(root)
-    lines = read_text_lines(spark, root, broadcast_bytes, recursive=True, stage_dir=stage_dir)
+    raw, splits = _staged_lines(spark, root, True, stage_dir)
     # Spark reports paths percent-encoded, with "+" as it is.
     decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    lines = lines.withColumn("path", F.substring(decoded, len(prefix) + 1, 1 << 30))
-    return lines.join(manifest.select("file_id", "path"), "path").select("file_id", "line_no", "line")
+    # Files are looked up once per split, not once per line.
+    splits = splits.withColumn("path", F.substring(decoded, len(prefix) + 1, 1 << 30)).join(manifest.select("file_id", "path"), "path")
+    return _numbered(raw, splits.drop("path"), broadcast_bytes).select("file_id", "line_no", "line")
 
 
 def read_semicolon_csv(spark: SparkSession, paths: str | Sequence[str],

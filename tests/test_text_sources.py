@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from conftest import plan_text
@@ -91,6 +93,18 @@ def test_split_table_joined_by_shuffle_when_too_large_to_broadcast(spark, landed
     assert "SortMergeJoin" in plan
 
 
+def test_files_are_looked_up_once_per_split_and_lines_staged_in_small_row_groups(spark, landed_root, scratch, monkeypatch):
+    monkeypatch.setattr(X, "STAGED_BLOCK_BYTES", 1024)
+    Path(scratch, "in").mkdir()
+    Path(scratch, "in", "long.txt").write_text("".join(f"Station {k};{k}.5\n" for k in range(20_000)))
+    manifest = spark.createDataFrame([(7, "long.txt")], "file_id long, path string")
+    numbered = X.read_landed_files(spark, f"{scratch}/in", manifest, stage_dir=f"{scratch}/stage")
+    assert numbered.selectExpr("count(*)", "min(file_id)", "max(line_no)").first() == (20_000, 7, 20_000)
+    lines, splits = plan_text(numbered).split("FileScan parquet", 1)
+    assert "UrlCodec" not in lines and "UrlCodec" in splits
+    assert max(pq.ParquetFile(f).num_row_groups for f in Path(scratch, "stage").glob("*.parquet")) > 1
+
+
 def test_semicolon_csv_rows_and_rejections(spark, landed_root):
     rows, rejected = X.read_semicolon_csv(spark, landed_root, recursive=True)
     got = sorted(tuple(r) for r in rows.collect())
