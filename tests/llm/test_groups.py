@@ -238,3 +238,25 @@ def test_empty_tables(spark):
                   contaminated_words(docs, items, Staging(spark, "t")), without_repeated_text(docs, Staging(spark, "t")),
                   similar_document_groups(docs, Staging(spark, "t")), without_repeated_lines(docs, Staging(spark, "t"))):
         assert found.count() == 0
+
+
+def test_sets_are_passed_over_only_when_they_differ_too_much():
+    # Made-up lines, each a little further along one text, so that they form a long chain, and some unlike ones.
+    text = bytes(random.Random(3).choices(range(97, 123), k=900))
+    lines = [text[k:k + 200] for k in range(0, 700, 12)] + [text[k::7] for k in range(7)]
+    sets = [line_duplicates.character_shingles(line) for line in lines]
+    odd = line_duplicates.odd_counts(sets)
+    similar = set()
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            shared = len(np.intersect1d(a, b))
+            assert np.bitwise_count(odd[i] ^ odd[j]).sum() <= len(a) + len(b) - 2 * shared
+            if 100 * shared >= 75 * (len(a) + len(b) - shared):
+                similar.add((j, i))
+    # Equal signature bits leave the decision to the sets.
+    links = set(line_duplicates.exact_links(lines, np.zeros((len(lines), 2), np.uint64)))
+    assert links and links <= similar
+    label = list(range(len(lines)))
+    for i, j in links:
+        label = [label[i] if x == label[j] else x for x in label]
+    assert all(label[i] == label[j] for i, j in similar)
