@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from stationstats.llm.contamination import contaminated_words
 from stationstats.llm.line_duplicates import without_repeated_lines
 from stationstats.llm.parity_join import similar_document_groups
 from stationstats.llm.repeated_text import without_repeated_text
-from stationstats.llm.staging import Staging
+from stationstats.llm.staging import DELETE_SHUFFLE_FILES, Staging
 
 
 @pytest.fixture(scope="module")
@@ -260,3 +262,38 @@ def test_sets_are_passed_over_only_when_they_differ_too_much():
     for i, j in links:
         label = [label[i] if x == label[j] else x for x in label]
     assert all(label[i] == label[j] for i, j in similar)
+
+
+def test_what_is_shuffled_for_a_staged_table_is_deleted(spark):
+    def shuffled():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {path for folder in folders for path in Path(folder.getPath()).rglob("shuffle_*")}
+
+    before, setting = shuffled(), spark.conf.get(DELETE_SHUFFLE_FILES)
+    staged = Staging(spark, "t").keep(spark.range(1000).repartition(5, "id"))
+    assert not shuffled() - before and staged.count() == 1000
+    assert spark.conf.get(DELETE_SHUFFLE_FILES) == setting
+
+
+def test_lines_of_a_group_are_joined_up_by_signature_bits():
+    rng = np.random.default_rng(4)
+    sizes = [1, 2, 3, 9, 1, 16, 17, 60, 1, 200]
+    keys = np.repeat(np.arange(len(sizes)), sizes)
+    # Chains of signatures, each a few bits from an earlier one of its key or all new.
+    bits = rng.integers(0, 1 << 63, (2, len(keys))).astype(np.uint64)
+    for i in range(1, len(keys)):
+        if keys[i] == keys[i - 1] and rng.random() < 0.8:
+            earlier = rng.integers(np.searchsorted(keys, keys[i]), i)
+            bits[:, i] = bits[:, earlier] ^ np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (10, 2)).astype(np.uint64), axis=0)
+    alike = [(i, j) for j in range(len(keys)) for i in range(j) if keys[i] == keys[j]
+             and int(np.bitwise_count(bits[:, i] ^ bits[:, j]).sum()) <= line_duplicates.MOST_DIFFERENT_BITS]
+    links = list(zip(*(x.tolist() for x in line_duplicates.alike_links(keys, bits)), strict=True))
+    assert {(min(x), max(x)) for x in links} <= set(alike)
+    assert groups_of(links, range(len(keys))) == groups_of(alike, range(len(keys)))
+
+    # Cut anywhere, the groups come out the same, and a long one is passed on whole.
+    table = pa.table({"key": keys, "row": np.arange(len(keys)), "bits0": bits[0].view(np.int64), "bits1": bits[1].view(np.int64)})
+    found = pa.Table.from_batches(line_duplicates._alike_in_groups(iter(table.to_batches(max_chunksize=7)), most=100)).to_pylist()
+    assert [r["row"] for r in found if r["key"] is not None] == np.nonzero(keys == 9)[0].tolist()
+    links = [(r["row"], r["other"]) for r in found if r["key"] is None]
+    assert groups_of(links, range(len(keys))) == groups_of([x for x in alike if keys[x[0]] != 9], range(len(keys)))
